@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartera.plans import cleaning, lookup, quality, reports
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
-from cartera.sources.tables import read_table
+from cartera.sources.tables import landing_glob, read_table, table_glob
+from cartera.streaming import ingest, state
 from cartera.sources.workspace import run_dir
 
 
@@ -237,3 +238,52 @@ def load_issuer_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.load_audit(_t(spark, data_dir, "landing_lines"))
+
+
+# Streams -----------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = run_dir(spark, purpose)
+    return f"{base}/table", f"{base}/_checkpoint"
+
+
+def loan_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every delivered drawdown file as a stream and return the appended table."""
+    table, checkpoint = _stream_dirs(spark, "loan_file_stream")
+    return ingest.ingest_available(spark, landing_glob(data_dir), "loans", table, checkpoint)
+
+
+def client_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every delivered person-register file as a stream and return the appended table."""
+    table, checkpoint = _stream_dirs(spark, "client_file_stream")
+    return ingest.ingest_available(spark, landing_glob(data_dir), "clients", table, checkpoint)
+
+
+def borrower_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-borrower flags maintained over the drawdown stream; returns the current flags."""
+    state_dir, checkpoint = _stream_dirs(spark, "borrower_flags_stream")
+    query = state.start_borrower_flags(state.loans_stream(spark, table_glob(data_dir, "loans")), state_dir, checkpoint)
+    query.awaitTermination()
+    return state.current_borrower_flags(spark, state_dir)
+
+
+def client_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client statuses kept current over the drawdown stream; publishes and returns them."""
+    base = run_dir(spark, "client_status_stream")
+    state_dir, checkpoint = f"{base}/flags", f"{base}/_checkpoint"
+    query = state.start_borrower_flags(state.loans_stream(spark, table_glob(data_dir, "loans")), state_dir, checkpoint)
+    query.awaitTermination()
+    statuses = state.current_client_status(_t(spark, data_dir, "persons"), state.current_borrower_flags(spark, state_dir))
+    publish_table(statuses, f"{base}/statuses")
+    return spark.read.parquet(f"{base}/statuses")
+
+
+def top_companies_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly top-two fee ranking maintained over the drawdown stream."""
+    state_dir, checkpoint = _stream_dirs(spark, "top_companies_by_month_stream")
+    query = state.start_monthly_fees(
+        state.loans_stream(spark, table_glob(data_dir, "loans")), _t(spark, data_dir, "companies"), state_dir, checkpoint
+    )
+    query.awaitTermination()
+    return state.current_top_companies_by_month(spark, state_dir)

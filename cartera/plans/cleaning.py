@@ -156,3 +156,12 @@ SELECT p.client_id, p.first_name, p.middle_name, p.paternal_surname, p.maternal_
        CASE WHEN f.wo = 1 THEN 'BLOQUEADO' WHEN f.person_id IS NOT NULL THEN 'ACTIVO' ELSE 'INACTIVO' END AS status
 FROM persons p LEFT JOIN f ON CAST(p.client_id AS BIGINT) = f.person_id
 """
+
+CURRENT_CLIENT_STATUS_SQL = """
+WITH f AS (
+  SELECT person_id, max(CASE WHEN writeoff_amount > 0 THEN 1 ELSE 0 END) AS wo FROM loans GROUP BY person_id
+), ids AS (SELECT DISTINCT client_id FROM persons WHERE client_id IS NOT NULL)
+SELECT ids.client_id,
+       CASE WHEN f.wo = 1 THEN 'BLOQUEADO' WHEN f.person_id IS NOT NULL THEN 'ACTIVO' ELSE 'INACTIVO' END AS status
+FROM ids LEFT JOIN f ON CAST(ids.client_id AS BIGINT) = f.person_id
+"""

@@ -132,15 +132,12 @@ def _company_keys(companies: DataFrame) -> DataFrame:
     return companies.select(fold("group_code").alias("_g"), *companies.columns).where(F.col("_g").isNotNull())
 
 
-def top_companies_by_month(
-    loans: DataFrame, companies: DataFrame, n: int = 2, cutoff: dt.date = FEE_CUTOFF
-) -> DataFrame:
-    """The ``n`` companies with the most drawdown fees in each calendar month, years merged.
+def monthly_fees_by_company(loans: DataFrame, companies: DataFrame, cutoff: dt.date = FEE_CUTOFF) -> DataFrame:
+    """Fees per calendar month and raw company name (NULL for unmatched drawdowns).
 
     Fees are summed per month and raw company code first, so the join to the
-    company list sees months x codes rows, not one row per drawdown.
-    Unmatched drawdowns form one NULL company; namesakes under different
-    codes merge.
+    company list sees months x codes rows, not one row per drawdown.  Works on
+    a streaming ``loans`` too (a stream-static join followed by aggregation).
     """
     opened = parse_dmy("opened_raw")
     per_code = loans.groupBy(F.month(opened).alias("month"), F.col("group_code")).agg(
@@ -148,7 +145,12 @@ def top_companies_by_month(
     )
     comp = _company_keys(companies).select("_g", "company_name")
     joined = per_code.join(comp, fold(per_code["group_code"]) == comp["_g"], "left")
-    totals = sum_by_folded(joined, ["company_name"], {"total_fee": F.sum("fee").cast(SUM_TYPE)}, keys=["month"])
+    return joined.groupBy("month", "company_name").agg(F.sum("fee").cast(SUM_TYPE).alias("total_fee"))
+
+
+def rank_monthly_fees(fees: DataFrame, n: int = 2) -> DataFrame:
+    """Merge namesakes by folded name and keep the ``n`` best per month."""
+    totals = sum_by_folded(fees, ["company_name"], {"total_fee": F.sum("total_fee").cast(SUM_TYPE)}, keys=["month"])
     ranked = top_n_per_group(
         totals,
         ["month"],
@@ -160,6 +162,17 @@ def top_companies_by_month(
     )
 
 
+def top_companies_by_month(
+    loans: DataFrame, companies: DataFrame, n: int = 2, cutoff: dt.date = FEE_CUTOFF
+) -> DataFrame:
+    """The ``n`` companies with the most drawdown fees in each calendar month, years merged.
+
+    Unmatched drawdowns form one NULL company; namesakes under different
+    codes merge.
+    """
+    return rank_monthly_fees(monthly_fees_by_company(loans, companies, cutoff), n)
+
+
 def top_company_by_loans(loans: DataFrame, companies: DataFrame, k: int = 1) -> DataFrame:
     """The company with the most drawdowns; drawdowns matching no company drop out.
 

@@ -104,24 +104,34 @@ def _number_field(value: Column, field: Field, issues: list[Column]) -> Column:
     return typed
 
 
-def parse_line(text: Column, spec: TableSpec) -> tuple[list[Column], Column]:
-    """Typed field columns of one decoded line, and its sorted issue list."""
-    raw = split_fields(text, spec.separator)
-    n = F.size(raw)
+def parse_lines(df: DataFrame, text: Column, spec: TableSpec, keep: list[str]) -> DataFrame:
+    """Typed declared columns and the sorted ``issues`` list of every line of ``df``.
+
+    Three projections: split the text once, resolve each field once, then
+    type and check the fields.  Catalyst keeps them apart because the split is
+    referenced many times, so every regular expression runs once per line.
+    """
+    n_fields = len(spec.fields)
+    split = df.select(*keep, split_fields(text, spec.separator).alias("_raw"))
+    values = split.select(
+        *keep,
+        F.size("_raw").alias("_n"),
+        *[unescape(F.get(F.col("_raw"), i), spec.separator).alias(f"_v{i}") for i in range(n_fields)],
+    )
     issues: list[Column] = [
-        F.when(n < len(spec.fields), F.lit("missing_field")),
-        F.when(n > len(spec.fields), F.lit("extra_field")),
+        F.when(F.col("_n") < n_fields, F.lit("missing_field")),
+        F.when(F.col("_n") > n_fields, F.lit("extra_field")),
     ]
     columns = []
     for i, field in enumerate(spec.fields):
-        value = unescape(F.get(raw, i), spec.separator)
+        value = F.col(f"_v{i}")
         if isinstance(field.dtype, T.StringType):
             typed = _text_field(value, field, issues)
         else:
             typed = _number_field(value, field, issues)
         columns.append(typed.cast(field.dtype).alias(field.name))
     issue_list = F.array_sort(F.array_distinct(F.array_compact(F.array(*issues))))
-    return columns, issue_list
+    return values.select(*keep, *columns, issue_list.alias("issues"))
 
 
 def data_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -133,8 +143,7 @@ def load_feed(lines: DataFrame, feed: str) -> DataFrame:
     """Typed rows of one feed: ``file_name, line_no``, declared columns, ``issues``."""
     spec = FEEDS[feed]
     text = line_text(F.col("line"), spec.charset)
-    columns, issues = parse_line(text, spec)
-    out = data_lines(lines, feed).select("file_name", "line_no", *columns, issues.alias("issues"))
+    out = parse_lines(data_lines(lines, feed), text, spec, ["file_name", "line_no"])
     if spec is ISSUERS:
         out = out.select(
             "file_name", "line_no", *spec.columns, F.lit(DEFAULT_ENTITY_TYPE).alias("entity_type"), "issues"
@@ -162,31 +171,32 @@ def load_issuer_file(lines: DataFrame) -> DataFrame:
     return load_feed(lines, "issuers")
 
 
-def line_issues(lines: DataFrame) -> Column:
-    """Issue list of any landing line, parsed with its own feed's declaration."""
-    result = None
-    for feed, spec in FEEDS.items():
-        _, issues = parse_line(line_text(F.col("line"), spec.charset), spec)
-        result = (F.when(F.col("feed") == feed, issues)) if result is None else result.when(
-            F.col("feed") == feed, issues
-        )
-    return result
-
-
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, loaded rows, rows needing repair and CRLF lines.
 
-    One scan and one aggregation: every line is parsed with its feed's
-    declaration inside a single projection.
+    Each feed's loader runs over its own lines; only the per-file counts are
+    combined, so the join at the end is between two small per-file tables.
     """
-    is_row = F.col("line_no") != 1
-    repaired = is_row & (F.size(line_issues(lines)) > 0)
+    rows = None
+    for feed in FEEDS:
+        part = load_feed(lines, feed).select("file_name", (F.size("issues") > 0).alias("repaired"))
+        rows = part if rows is None else rows.unionByName(part)
+    per_file_rows = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("repaired").alias("n_repaired")
+    )
     crlf = F.decode(F.col("line"), "ISO-8859-1").endswith("\r")
     # feed and received_at are equal on every line of a file, so grouping by
     # them too keeps the aggregation a hash aggregation.
-    return lines.groupBy("file_name", "feed", "received_at").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(is_row).alias("n_rows"),
-        F.count_if(repaired).alias("n_repaired"),
-        F.count_if(crlf).alias("n_crlf"),
-    ).select("feed", "file_name", "received_at", "n_lines", "n_rows", "n_repaired", "n_crlf")
+    per_file_lines = lines.groupBy("file_name", "feed", "received_at").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(crlf).alias("n_crlf")
+    )
+    joined = per_file_lines.join(per_file_rows, "file_name", "left")
+    return joined.select(
+        "feed",
+        "file_name",
+        "received_at",
+        "n_lines",
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_repaired", F.lit(0)).cast("long").alias("n_repaired"),
+        "n_crlf",
+    )

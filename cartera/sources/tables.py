@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """Glob matching every Parquet file of table ``name`` in ``data_dir`` (a stream source)."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def landing_glob(data_dir: str) -> str:
     """Glob matching every landing-line Parquet file delivered to ``data_dir``."""
     return f"{data_dir.rstrip('/')}/landing_lines*.parquet"
