@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartera.plans import cleaning, lookup, quality, reports
+from cartera.plans import build, cleaning, clusters, export, layouts, lookup, quality, reports
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
 from cartera.sources.tables import landing_glob, read_table, table_glob
@@ -287,3 +287,32 @@ def top_companies_by_month_stream(spark: SparkSession, data_dir: str) -> DataFra
     )
     query.awaitTermination()
     return state.current_top_companies_by_month(spark, state_dir)
+
+
+# Export, layouts, build and clusters -----------------------------------------------------
+
+
+def surname_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-surname summary; also writes the quoted CSV export to a fresh folder."""
+    summary = export.surname_summary(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
+    base = run_dir(spark, "surname_export")
+    publish_table(summary, f"{base}/summary")
+    stored = spark.read.parquet(f"{base}/summary")
+    export.export_surname_summary(stored, f"{base}/export")
+    return stored
+
+
+def loan_person_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drawdowns stored bucketed by borrower; returns the stored table."""
+    base = run_dir(spark, "loan_person_layout")
+    name = "loans_by_person_" + base.rsplit("-", 1)[-1]
+    return layouts.store_loans_by_person(_t(spark, data_dir, "loans"), name, f"{base}/table")
+
+
+def portfolio_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, clean, enrich and publish the four portfolio tables from the delivered files."""
+    return build.build_portfolio(_t(spark, data_dir, "landing_lines"), run_dir(spark, "portfolio_build"))
+
+
+def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.person_clusters(_t(spark, data_dir, "persons"))
