@@ -25,19 +25,22 @@ TWO_DIGIT_YEAR_PIVOT = 70
 
 
 def parse_dmy(c: Column | str) -> Column:
-    """Parse day/month/year text into a DATE; NULL when it does not parse."""
+    """Parse day/month/year text into a DATE; NULL when it does not parse.
+
+    One regular expression finds the date at the start of the text; the
+    matched part is then parsed by ``try_to_date``.  Two-digit years parse in
+    2000-2099 and move back a century from the pivot on (a century keeps
+    29 February valid or invalid alike for these years).
+    """
     text = F.col(c) if isinstance(c, str) else c
-    day = F.regexp_extract(text, DMY_PATTERN, 1)
-    month = F.regexp_extract(text, DMY_PATTERN, 2)
-    year_text = F.regexp_extract(text, DMY_PATTERN, 3)
-    short_year = year_text.cast("int")
-    year = (
-        F.when(F.length(year_text) == 4, year_text)
-        .when(short_year >= TWO_DIGIT_YEAR_PIVOT, (short_year + 1900).cast("string"))
-        .otherwise((short_year + 2000).cast("string"))
+    matched = F.ltrim(F.regexp_extract(text, DMY_PATTERN, 0))
+    short = F.try_to_date(matched, "d/M/yy")
+    short = F.when(F.year(short) >= 2000 + TWO_DIGIT_YEAR_PIVOT, F.add_months(short, -1200)).otherwise(short)
+    return (
+        F.when(F.length(matched) == 0, F.lit(None).cast("date"))
+        .when(F.substring(matched, -3, 1) == "/", short)
+        .otherwise(F.try_to_date(matched, "d/M/yyyy"))
     )
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(F.length(year_text) > 0, F.try_to_date(iso, "y-M-d"))
 
 
 def month_name(month: Column | str) -> Column:

@@ -30,3 +30,8 @@ def store_loans_by_person(loans: DataFrame, table_name: str, path: str, n_bucket
         .saveAsTable(table_name)
     )
     return spark.table(table_name)
+
+
+LOANS_AS_STORED_SQL = """
+SELECT group_code, person_id, opened_raw, amount, writeoff_raw, writeoff_amount FROM loans
+"""
