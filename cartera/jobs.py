@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartera.plans import build, cleaning, clusters, export, layouts, lookup, quality, reports
+from cartera.plans import build, cleaning, clusters, export, layouts, lookup, quality, reports, risk
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
 from cartera.sources.tables import landing_glob, read_table, table_glob
@@ -316,3 +316,8 @@ def portfolio_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.person_clusters(_t(spark, data_dir, "persons"))
+
+
+def writeoff_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write-off risk of the latest drawdowns, learned from the earlier ones."""
+    return risk.writeoff_risk_score(_t(spark, data_dir, "loans"))
