@@ -61,7 +61,8 @@ def search_predicate(df: DataFrame, terms) -> Column:
         else:
             raise ValueError(f"unknown search test {test!r}")
         result = p if result is None else (result & p)
-    return F.coalesce(result, F.lit(False))
+    # Left as is (NULL when a column is NULL) so the filter stays pushable into the scan.
+    return result
 
 
 def find_clients(persons: DataFrame, equals=None, prefix=None, contains=None) -> DataFrame:
