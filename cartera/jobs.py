@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartera.operators import relational
 from cartera.plans import build, cleaning, clusters, export, layouts, lookup, quality, reports, risk
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
@@ -321,3 +322,39 @@ def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def writeoff_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write-off risk of the latest drawdowns, learned from the earlier ones."""
     return risk.writeoff_risk_score(_t(spark, data_dir, "loans"))
+
+
+# Single operators over whole tables --------------------------------------------------
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drawdown row and column, as stored."""
+    return _t(spark, data_dir, "loans")
+
+
+def add_null_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drawdowns with their three derived columns declared and still NULL."""
+    loans = _t(spark, data_dir, "loans")
+    loans = relational.add_null_column(loans, "opened_date", "date")
+    loans = relational.add_null_column(loans, "writeoff_date", "date")
+    return relational.add_null_column(loans, "fee", "decimal(15,2)")
+
+
+def union_all_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surname export rows as text, under their literal header row."""
+    summary = export.surname_summary(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
+    rows = summary.select("paternal_surname", "n_clients", "has_loans")
+    return relational.union_all_header(export.EXPORT_HEADER, rows)
+
+
+def scalar_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surname funnel written as three uncorrelated one-value queries side by side."""
+    persons, loans = _t(spark, data_dir, "persons"), _t(spark, data_dir, "loans")
+    return relational.side_by_side(
+        spark,
+        {
+            "n_clients": reports.surname_client_count(persons),
+            "n_borrowers": reports.surname_borrower_count(persons, loans),
+            "n_written_off": reports.surname_writeoff_count(persons, loans),
+        },
+    )

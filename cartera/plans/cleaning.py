@@ -45,6 +45,22 @@ def fee_column(opened_date, cutoff=FEE_CUTOFF, before=FEE_BEFORE, after=FEE_AFTE
     return F.when(opened_date >= F.lit(cutoff), F.lit(after)).otherwise(F.lit(before)).cast(AMOUNT_TYPE)
 
 
+def clean_opened_date(loans: DataFrame) -> DataFrame:
+    """Add ``opened_date`` parsed from ``opened_raw``; NULL when it does not parse."""
+    return loans.withColumn("opened_date", parse_dmy("opened_raw"))
+
+
+def clean_writeoff_date(loans: DataFrame, default: dt.date = NO_WRITEOFF_DATE) -> DataFrame:
+    """Add ``writeoff_date``: the parsed write-off date, or ``default`` if NULL, empty or invalid."""
+    return loans.withColumn("writeoff_date", F.coalesce(parse_dmy("writeoff_raw"), F.lit(default)))
+
+
+def assign_fee(loans: DataFrame, cutoff: dt.date = FEE_CUTOFF, before: Decimal = FEE_BEFORE,
+               after: Decimal = FEE_AFTER) -> DataFrame:
+    """Add ``fee`` from ``opened_date``: ``after`` from the cutoff on, else ``before``."""
+    return loans.withColumn("fee", fee_column(F.col("opened_date"), cutoff, before, after))
+
+
 def clean_loans(
     loans: DataFrame,
     cutoff: dt.date = FEE_CUTOFF,
@@ -52,7 +68,11 @@ def clean_loans(
     fee_after: Decimal = FEE_AFTER,
     default_writeoff_date: dt.date = NO_WRITEOFF_DATE,
 ) -> DataFrame:
-    """Add ``opened_date``, ``writeoff_date`` and ``fee`` to every drawdown."""
+    """Add ``opened_date``, ``writeoff_date`` and ``fee`` to every drawdown.
+
+    The same as :func:`clean_opened_date`, :func:`clean_writeoff_date` and
+    :func:`assign_fee` in turn, written as one projection.
+    """
     opened = parse_dmy("opened_raw")
     return loans.select(
         "*",
