@@ -21,8 +21,13 @@ from cartera.streaming import ingest, state
 from cartera.sources.workspace import run_dir
 
 
-def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+def _t(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, name, spread=spread)
+
+
+def _parsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows the job parses as text: spread small scans over all cores."""
+    return read_table(spark, data_dir, name, spread=True)
 
 
 def _published(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -36,7 +41,7 @@ def _published(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned drawdowns (dates and fee), published as a full rebuild."""
-    return _published(spark, cleaning.clean_loans(_t(spark, data_dir, "loans")), "clean_loans")
+    return _published(spark, cleaning.clean_loans(_parsed(spark, data_dir, "loans")), "clean_loans")
 
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def borrower_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_companies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_companies_by_month(_t(spark, data_dir, "loans"), _t(spark, data_dir, "companies"))
+    return reports.top_companies_by_month(_parsed(spark, data_dir, "loans"), _t(spark, data_dir, "companies"))
 
 
 def top_company_by_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,15 +96,15 @@ def loan_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_drawdowns(_t(spark, data_dir, "loans"))
+    return reports.monthly_drawdowns(_parsed(spark, data_dir, "loans"))
 
 
 def writeoff_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.writeoff_consistency(_t(spark, data_dir, "loans"))
+    return reports.writeoff_consistency(_parsed(spark, data_dir, "loans"))
 
 
 def date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.date_quality(_t(spark, data_dir, "loans"))
+    return reports.date_quality(_parsed(spark, data_dir, "loans"))
 
 
 def surname_client_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def surname_borrower_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surname_writeoff_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.surname_writeoff_count(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
+    return reports.surname_writeoff_count(_t(spark, data_dir, "persons"), _parsed(spark, data_dir, "loans"))
 
 
 def surname_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +181,7 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup.client_lookup(_t(spark, data_dir, "persons"))
+    return lookup.client_lookup(_parsed(spark, data_dir, "persons"))
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,26 +224,26 @@ def duplicate_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_loan_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawdown rows loaded from the delivered files, published."""
-    return _published(spark, landing.load_loan_file(_t(spark, data_dir, "landing_lines")), "load_loan_file")
+    return _published(spark, landing.load_loan_file(_parsed(spark, data_dir, "landing_lines")), "load_loan_file")
 
 
 def load_client_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person rows loaded from the delivered files, published."""
-    return _published(spark, landing.load_client_file(_t(spark, data_dir, "landing_lines")), "load_client_file")
+    return _published(spark, landing.load_client_file(_parsed(spark, data_dir, "landing_lines")), "load_client_file")
 
 
 def load_company_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company rows loaded from the delivered file, published."""
-    return _published(spark, landing.load_company_file(_t(spark, data_dir, "landing_lines")), "load_company_file")
+    return _published(spark, landing.load_company_file(_parsed(spark, data_dir, "landing_lines")), "load_company_file")
 
 
 def load_issuer_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issuer rows loaded from the delivered files, published."""
-    return _published(spark, landing.load_issuer_file(_t(spark, data_dir, "landing_lines")), "load_issuer_file")
+    return _published(spark, landing.load_issuer_file(_parsed(spark, data_dir, "landing_lines")), "load_issuer_file")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_audit(_t(spark, data_dir, "landing_lines"))
+    return landing.load_audit(_parsed(spark, data_dir, "landing_lines"))
 
 
 # Streams -----------------------------------------------------------------------------
@@ -312,7 +317,7 @@ def loan_person_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, clean, enrich and publish the four portfolio tables from the delivered files."""
-    return build.build_portfolio(_t(spark, data_dir, "landing_lines"), run_dir(spark, "portfolio_build"))
+    return build.build_portfolio(_parsed(spark, data_dir, "landing_lines"), run_dir(spark, "portfolio_build"))
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +326,7 @@ def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def writeoff_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write-off risk of the latest drawdowns, learned from the earlier ones."""
-    return risk.writeoff_risk_score(_t(spark, data_dir, "loans"))
+    return risk.writeoff_risk_score(_parsed(spark, data_dir, "loans"))
 
 
 # Single operators over whole tables --------------------------------------------------

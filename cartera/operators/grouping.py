@@ -45,6 +45,28 @@ def sum_by_folded(
     )
 
 
+def folded_labels(df: DataFrame, text_key: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Smallest original spelling per folded ``text_key`` (and plain ``keys``).
+
+    Distinct spellings are found by hash aggregation first; only they reach
+    the string ``min``, so the sort aggregate works on a handful of rows per
+    key instead of every input row.
+    """
+    spellings = df.select(*keys, text_key).distinct()
+    return spellings.groupBy(*keys, fold(text_key).alias(folded_key(text_key))).agg(F.min(text_key).alias(text_key))
+
+
+def join_labels(measures: DataFrame, labels: DataFrame, text_key: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Attach :func:`folded_labels` to measures keyed by the same folded key (NULL matches NULL)."""
+    fk = folded_key(text_key)
+    renamed = labels.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col(fk).alias("_l_fk"), text_key)
+    cond = measures[fk].eqNullSafe(renamed["_l_fk"])
+    for k in keys:
+        cond = cond & measures[k].eqNullSafe(renamed[f"_l_{k}"])
+    joined = measures.join(renamed, cond, "left")
+    return joined.drop("_l_fk", *[f"_l_{k}" for k in keys])
+
+
 def top_n_per_group(
     df: DataFrame,
     partition_by: Sequence[str | Column],

@@ -30,7 +30,14 @@ from cartera.functions.dates import month_name, parse_dmy
 from cartera.functions.money import SUM_TYPE, percent
 from cartera.functions.predicates import NO_WRITEOFF_DATE, written_off_by_amount, written_off_by_amount_or_date
 from cartera.functions.text import fold, fold_text
-from cartera.operators.grouping import folded_key, number_in_partition, sum_by_folded, top_n_per_group
+from cartera.operators.grouping import (
+    folded_key,
+    folded_labels,
+    join_labels,
+    number_in_partition,
+    sum_by_folded,
+    top_n_per_group,
+)
 from cartera.plans import duck
 from cartera.plans.cleaning import FEE_CUTOFF, borrower_flags, borrower_totals, fee_column, with_status
 
@@ -194,24 +201,28 @@ def top_company_by_loans(loans: DataFrame, companies: DataFrame, k: int = 1) ->
 
 
 def company_portfolio(loans: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per folded company code on the drawdowns: counts, borrowers, amounts and loss percentage."""
+    """Per folded company code on the drawdowns: counts, borrowers, amounts and loss percentage.
+
+    Three hash aggregations (raw code and borrower, folded code and borrower,
+    folded code); labels come from the distinct raw codes.
+    """
     per_pair = loans.groupBy("group_code", "person_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("a"),
         F.sum("writeoff_amount").alias("w"),
     )
-    per_person = per_pair.groupBy(fold("group_code").alias("_g"), "person_id").agg(
-        F.min("group_code").alias("group_code"), F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("w").alias("w")
+    per_person = per_pair.groupBy(fold("group_code").alias(folded_key("group_code")), "person_id").agg(
+        F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("w").alias("w")
     )
-    per_code = per_person.groupBy("_g").agg(
-        F.min("group_code").alias("group_code"),
+    per_code = per_person.groupBy(folded_key("group_code")).agg(
         F.sum("n").cast("long").alias("n_loans"),
         F.count("person_id").alias("n_borrowers"),
         F.sum("a").cast(SUM_TYPE).alias("total_amount"),
         F.coalesce(F.sum("w"), F.lit(0)).cast(SUM_TYPE).alias("total_writeoff"),
     )
+    labelled = join_labels(per_code, folded_labels(loans, "group_code"), "group_code")
     known = _company_keys(companies).select(F.col("_g").alias("_kg")).distinct()
-    joined = per_code.join(known, per_code["_g"] == known["_kg"], "left")
+    joined = labelled.join(known, labelled[folded_key("group_code")] == known["_kg"], "left")
     return joined.select(
         "group_code",
         F.col("_kg").isNotNull().alias("known"),
@@ -455,26 +466,20 @@ def city_portfolio(persons: DataFrame, loans: DataFrame) -> DataFrame:
     totals = borrower_totals(loans)
     p = _person_key(persons)
     joined = p.join(totals, p["_pid"] == totals["person_id"], "left")
-    per_city_id = joined.groupBy("city", "_pid").agg(
+    per_id = joined.groupBy(fold("city").alias(folded_key("city")), "_pid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("person_id").isNotNull()).alias("borrower"),
         F.sum(F.coalesce("total_amount", _zero_sum())).alias("a"),
         F.sum(F.coalesce("total_writeoff", _zero_sum())).alias("w"),
     )
-    per_folded_id = per_city_id.groupBy(fold("city").alias("_c"), "_pid").agg(
-        F.min("city").alias("city"),
-        F.sum("rows").alias("rows"),
-        F.max("borrower").alias("borrower"),
-        F.sum("a").alias("a"),
-        F.sum("w").alias("w"),
-    )
-    return per_folded_id.groupBy("_c").agg(
-        F.min("city").alias("city"),
+    per_city = per_id.groupBy(folded_key("city")).agg(
         F.sum("rows").cast("long").alias("n_clients"),
         F.count_if(F.col("_pid").isNotNull() & F.col("borrower")).alias("n_borrowers"),
         F.sum("a").cast(SUM_TYPE).alias("total_amount"),
         F.sum("w").cast(SUM_TYPE).alias("total_writeoff"),
-    ).select("city", "n_clients", "n_borrowers", "total_amount", "total_writeoff")
+    )
+    labelled = join_labels(per_city, folded_labels(persons, "city"), "city")
+    return labelled.select("city", "n_clients", "n_borrowers", "total_amount", "total_writeoff")
 
 
 # --------------------------------------------------------------------------
@@ -533,14 +538,20 @@ def status_matrix(persons: DataFrame, loans: DataFrame, companies: DataFrame) ->
     comp = _company_keys(companies).select("_g", "company_status")
     with_company = per_pair.join(comp, fold(per_pair["group_code"]) == comp["_g"], "inner")
     joined = with_company.join(people, with_company["person_id"] == people["_pid"], "inner")
-    grouped = joined.groupBy(fold("company_status").alias("_s"), "status").agg(
-        F.min("company_status").alias("company_status"),
+    # One hash aggregation over the joined rows; distinct counts, sums and
+    # labels are then taken from its much smaller result.
+    pre = joined.groupBy(
+        fold("company_status").alias(folded_key("company_status")), "company_status", "status", "_g", "client_id"
+    ).agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
+    measures = pre.groupBy(folded_key("company_status"), "status").agg(
         F.countDistinct("_g").alias("n_companies"),
         F.countDistinct("client_id").alias("n_clients"),
         F.sum("n").cast("long").alias("n_loans"),
         F.sum("amt").cast(SUM_TYPE).alias("total_amount"),
     )
-    ranked = number_in_partition(grouped, ["status"], [F.col("_s").asc_nulls_first()])
+    labels = folded_labels(pre, "company_status", keys=["status"])
+    grouped = join_labels(measures, labels, "company_status", keys=["status"])
+    ranked = number_in_partition(grouped, ["status"], [F.col(folded_key("company_status")).asc_nulls_first()])
     return ranked.select(
         "company_status", "rank", "status", "n_companies", "n_clients", "n_loans", "total_amount"
     )

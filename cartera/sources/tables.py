@@ -16,15 +16,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, min_partitions: int | None = None
+) -> DataFrame:
     """One stored table (``loans``, ``persons``, ``companies``, ``issuers``, ``landing_lines``).
 
-    A table stored in fewer splits than the cluster has cores (a small table
-    written as one row group) is spread round-robin over ``min_partitions``
-    (default: the default parallelism), so row-level work such as parsing is
-    not stuck in one task.  Large tables already scan in many splits and are
-    read as they are.  Round-robin repartitioning references no column, so
-    column pruning and filter pushdown still reach the scan.
+    With ``spread``, a table stored in fewer splits than the cluster has cores
+    (a small table written as one row group) is spread round-robin over
+    ``min_partitions`` (default: the default parallelism), so heavy row-level
+    work such as parsing text is not stuck in one task.  Large tables already
+    scan in many splits and are read as they are.  Round-robin repartitioning
+    references no column, so column pruning and filter pushdown still reach
+    the scan.
     """
     path = table_path(data_dir, name)
     if name in TABLES:
@@ -34,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: in
     else:
         df = spark.read.parquet(path)
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if spread and df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
     return df
 
