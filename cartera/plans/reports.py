@@ -269,11 +269,14 @@ def _cohort_ids(cohort: DataFrame) -> DataFrame:
 def distinct_borrowers(cohort: DataFrame, loans: DataFrame) -> DataFrame:
     """One row: distinct non-NULL IDs of ``cohort`` that have at least one drawdown.
 
-    A semi-join: the drawdowns are filtered by the (distinct) cohort IDs and
-    never joined row by row.
+    A semi-join of distinct IDs against the distinct borrowers: the distinct
+    is partially aggregated map-side, so a borrower with a third of all
+    drawdowns reaches the join as one row per task, not as one huge
+    partition.
     """
     ids = _cohort_ids(cohort)
-    matched = ids.join(loans.select("person_id"), ids["_id"] == F.col("person_id"), "left_semi")
+    borrowers = loans.select("person_id").distinct()
+    matched = ids.join(borrowers, ids["_id"] == borrowers["person_id"], "left_semi")
     return matched.agg(F.count(F.lit(1)).alias("n_borrowers"))
 
 

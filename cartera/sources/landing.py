@@ -71,12 +71,12 @@ def unescape(raw: Column, separator: str) -> Column:
     return F.when(raw != F.lit(NULL_MARKER), resolved)
 
 
-def _text_field(value: Column, field: Field, issues: list[Column]) -> Column:
+def _text_field(value: Column, field: Field, issues: list[tuple[str, Column]]) -> Column:
     if field.length is not None:
-        issues.append(F.when(F.length(value) > field.length, F.lit("truncated")))
+        issues.append(("truncated", F.length(value) > field.length))
         value = F.when(F.length(value) > field.length, F.substring(value, 1, field.length)).otherwise(value)
     if field.required:
-        issues.append(F.when(value.isNull(), F.lit("null_in_required")))
+        issues.append(("null_in_required", value.isNull()))
         value = F.coalesce(value, F.lit(""))
     return value
 
@@ -95,11 +95,11 @@ def _number_field(value: Column, field: Field, issues: list[Column]) -> Column:
         cut = F.regexp_replace(F.trim(value), r"(\.\d)\d+", "$1")
         parsed = F.round(cut.try_cast(T.DecimalType(38, 1)), 0).try_cast(field.dtype)
     bad = value.isNotNull() & (~valid | parsed.isNull())
-    issues.append(F.when(bad, F.lit("bad_number")))
+    issues.append(("bad_number", bad))
     zero = F.lit(0).cast(field.dtype)
     typed = F.when(value.isNull(), F.lit(None).cast(field.dtype)).when(bad, zero).otherwise(parsed)
     if field.required:
-        issues.append(F.when(typed.isNull(), F.lit("null_in_required")))
+        issues.append(("null_in_required", typed.isNull()))
         typed = F.coalesce(typed, zero)
     return typed
 
@@ -118,9 +118,9 @@ def parse_lines(df: DataFrame, text: Column, spec: TableSpec, keep: list[str]) -
         F.size("_raw").alias("_n"),
         *[unescape(F.get(F.col("_raw"), i), spec.separator).alias(f"_v{i}") for i in range(n_fields)],
     )
-    issues: list[Column] = [
-        F.when(F.col("_n") < n_fields, F.lit("missing_field")),
-        F.when(F.col("_n") > n_fields, F.lit("extra_field")),
+    issues: list[tuple[str, Column]] = [
+        ("missing_field", F.col("_n") < n_fields),
+        ("extra_field", F.col("_n") > n_fields),
     ]
     columns = []
     for i, field in enumerate(spec.fields):
@@ -130,8 +130,12 @@ def parse_lines(df: DataFrame, text: Column, spec: TableSpec, keep: list[str]) -
         else:
             typed = _number_field(value, field, issues)
         columns.append(typed.cast(field.dtype).alias(field.name))
-    issue_list = F.array_sort(F.array_distinct(F.array_compact(F.array(*issues))))
-    return values.select(*keep, *columns, issue_list.alias("issues"))
+    return values.select(*keep, *columns, issue_list(issues).alias("issues"))
+
+
+def issue_list(issues: list[tuple[str, Column]]) -> Column:
+    """Sorted distinct names of the issues whose condition holds."""
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in issues]))))
 
 
 def data_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -171,32 +175,70 @@ def load_issuer_file(lines: DataFrame) -> DataFrame:
     return load_feed(lines, "issuers")
 
 
+def needs_repair(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Whether each line needed any repair, parsed with its own feed's declaration.
+
+    One pass for all feeds: each stage chooses the feed's charset, separator
+    and field rules with ``CASE`` on ``feed``, so only the matching branch is
+    evaluated per line.  Only a boolean is built (no issue arrays), which
+    keeps the projection small enough for whole-stage code generation.
+    """
+    feed = F.col("feed")
+    specs = list(FEEDS.items())
+    width = max(len(spec.fields) for _, spec in specs)
+
+    def by_feed(make):
+        expr = None
+        for name, spec in specs:
+            expr = F.when(feed == name, make(spec)) if expr is None else expr.when(feed == name, make(spec))
+        return expr
+
+    text = by_feed(lambda spec: line_text(F.col("line"), spec.charset))
+    split = lines.select(*keep, "feed", by_feed(lambda spec: split_fields(text, spec.separator)).alias("_raw"))
+    values = split.select(
+        *keep,
+        "feed",
+        F.size("_raw").alias("_n"),
+        *[
+            by_feed(lambda spec, i=i: unescape(F.get(F.col("_raw"), i), spec.separator)).alias(f"_v{i}")
+            for i in range(width)
+        ],
+    )
+
+    def any_issue(spec: TableSpec) -> Column:
+        issues: list[tuple[str, Column]] = [
+            ("missing_field", F.col("_n") < len(spec.fields)),
+            ("extra_field", F.col("_n") > len(spec.fields)),
+        ]
+        for i, field in enumerate(spec.fields):
+            if isinstance(field.dtype, T.StringType):
+                _text_field(F.col(f"_v{i}"), field, issues)
+            else:
+                _number_field(F.col(f"_v{i}"), field, issues)
+        result = None
+        for _, cond in issues:
+            c = F.coalesce(cond, F.lit(False))
+            result = c if result is None else (result | c)
+        return result
+
+    return values.select(*keep, F.coalesce(by_feed(any_issue), F.lit(False)).alias("repaired"))
+
+
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: lines, loaded rows, rows needing repair and CRLF lines.
 
-    Each feed's loader runs over its own lines; only the per-file counts are
-    combined, so the join at the end is between two small per-file tables.
+    One scan and one aggregation: every line is parsed with its own feed's
+    declaration (see :func:`needs_repair`) and counted per file.
     """
-    rows = None
-    for feed in FEEDS:
-        part = load_feed(lines, feed).select("file_name", (F.size("issues") > 0).alias("repaired"))
-        rows = part if rows is None else rows.unionByName(part)
-    per_file_rows = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if("repaired").alias("n_repaired")
-    )
-    crlf = F.decode(F.col("line"), "ISO-8859-1").endswith("\r")
+    keep = ["file_name", "feed", "received_at", "line_no", "_crlf"]
+    marked = lines.withColumn("_crlf", F.decode(F.col("line"), "ISO-8859-1").endswith("\r"))
+    parsed = needs_repair(marked, keep)
+    is_row = F.col("line_no") != 1
     # feed and received_at are equal on every line of a file, so grouping by
     # them too keeps the aggregation a hash aggregation.
-    per_file_lines = lines.groupBy("file_name", "feed", "received_at").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(crlf).alias("n_crlf")
-    )
-    joined = per_file_lines.join(per_file_rows, "file_name", "left")
-    return joined.select(
-        "feed",
-        "file_name",
-        "received_at",
-        "n_lines",
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("n_repaired", F.lit(0)).cast("long").alias("n_repaired"),
-        "n_crlf",
-    )
+    return parsed.groupBy("file_name", "feed", "received_at").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(is_row).alias("n_rows"),
+        F.count_if(is_row & F.col("repaired")).alias("n_repaired"),
+        F.count_if("_crlf").alias("n_crlf"),
+    ).select("feed", "file_name", "received_at", "n_lines", "n_rows", "n_repaired", "n_crlf")

@@ -177,3 +177,16 @@ def test_load_audit_counts_files(spark, data_root):
     for r in audit.values():
         assert r["n_rows"] == r["n_lines"] - 1
         assert 0 <= r["n_repaired"] <= r["n_rows"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_audit_agrees_with_the_loaders(spark, data_root, folder):
+    lines = read_table(spark, f"{data_root}/{folder}", "landing_lines")
+    repaired = {}
+    for feed in FEEDS:
+        for r in landing.load_feed(lines, feed).select("file_name", "issues").collect():
+            repaired.setdefault(r["file_name"], [0, 0])
+            repaired[r["file_name"]][0] += 1
+            repaired[r["file_name"]][1] += 1 if len(r["issues"]) else 0
+    audit = {r["file_name"]: (r["n_rows"], r["n_repaired"]) for r in landing.load_audit(lines).collect()}
+    assert {k: tuple(v) for k, v in repaired.items()} == {k: v for k, v in audit.items() if v[0] > 0}
