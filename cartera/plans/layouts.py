@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 def store_loans_by_person(loans: DataFrame, table_name: str, path: str, n_buckets: int | None = None) -> DataFrame:
     """Store ``loans`` as a bucketed table at ``path``, registered as ``table_name``.
 
-    ``n_buckets`` defaults to the session's shuffle partition count, so a
-    join with a table shuffled on ``person_id`` matches bucket for bucket.
+    ``n_buckets`` defaults to the larger of the session's shuffle partition
+    count and the number of input splits, so buckets stay about the size of an
+    input split as the table grows, and a join with a table shuffled on
+    ``person_id`` into as many partitions matches bucket for bucket.
     """
     spark = loans.sparkSession
-    n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), loans.rdd.getNumPartitions())
     (
         loans.repartition(n, "person_id")
         .write.mode("overwrite")

@@ -94,6 +94,12 @@ def with_lookup_keys(persons: DataFrame) -> DataFrame:
     return persons.select(*PERSON_COLUMNS, *[fold(src).alias(key) for key, src in LOOKUP_KEYS.items()])
 
 
+def output_partitions(df: DataFrame) -> int:
+    """Files to write for a stored copy: one per input split, at least the shuffle partition count."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, df.rdd.getNumPartitions())
+
+
 def store_lookup_layout(persons: DataFrame, path: str, n_partitions: int | None = None) -> None:
     """Store the register with folded keys, clustered for lookups.
 
@@ -104,7 +110,7 @@ def store_lookup_layout(persons: DataFrame, path: str, n_partitions: int | None
     keyed = with_lookup_keys(persons)
     keys = list(LOOKUP_KEYS)
     spread = F.xxhash64(*PERSON_COLUMNS).alias("_spread")
-    n = n_partitions or int(persons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = n_partitions or output_partitions(persons)
     clustered = (
         keyed.withColumn("_spread", spread)
         .repartitionByRange(n, *keys, "_spread")
