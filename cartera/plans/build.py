@@ -41,3 +41,11 @@ def build_portfolio(lines: DataFrame, out_dir: str) -> DataFrame:
     for part in counts[1:]:
         result = result.unionByName(part)
     return result
+
+
+PORTFOLIO_BUILD_SQL = """
+SELECT CASE feed WHEN 'loans' THEN 'drawdowns' WHEN 'clients' THEN 'clients'
+                 WHEN 'companies' THEN 'companies' ELSE 'issuers' END AS table_name,
+       CAST(count(*) FILTER (WHERE line_no <> 1) AS BIGINT) AS n_rows
+FROM landing_lines GROUP BY feed
+"""

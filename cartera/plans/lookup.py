@@ -149,3 +149,11 @@ DISTINCT_CITIES_SQL = """
 SELECT min(city) AS city FROM persons GROUP BY strip_accents(lower(city))
 ORDER BY strip_accents(lower(city)) ASC NULLS FIRST
 """
+
+CLIENT_LOOKUP_LAYOUT_SQL = """
+SELECT client_id, first_name, middle_name, paternal_surname, maternal_surname, city,
+       strip_accents(lower(paternal_surname)) AS paternal_key,
+       strip_accents(lower(first_name)) AS first_key,
+       strip_accents(lower(city)) AS city_key
+FROM persons
+"""

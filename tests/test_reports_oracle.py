@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartera import jobs
-from cartera.plans import cleaning, lookup, quality, reports
+from cartera.plans import build, cleaning, export, lookup, quality, reports
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,6 +45,13 @@ CASES = [
     ("orphan_loans", jobs.orphan_loans, quality.ORPHAN_LOANS_SQL, False),
     ("duplicate_client_ids", jobs.duplicate_client_ids, quality.DUPLICATE_CLIENT_IDS_SQL, False),
     ("schema_violations", jobs.schema_violations, quality.SCHEMA_VIOLATIONS_SQL, False),
+    ("client_lookup_layout", jobs.client_lookup_layout, lookup.CLIENT_LOOKUP_LAYOUT_SQL, False),
+    ("portfolio_build", jobs.portfolio_build, build.PORTFOLIO_BUILD_SQL, False),
+    ("surname_export", jobs.surname_export, export.SURNAME_EXPORT_SQL, False),
+    ("scalar_subqueries", jobs.scalar_subqueries, reports.SURNAME_FUNNEL_SQL, False),
+    ("borrower_flags_stream", jobs.borrower_flags_stream, cleaning.BORROWER_FLAGS_SQL, False),
+    ("client_status_stream", jobs.client_status_stream, cleaning.CURRENT_CLIENT_STATUS_SQL, False),
+    ("top_companies_by_month_stream", jobs.top_companies_by_month_stream, reports.TOP_COMPANIES_BY_MONTH_SQL, False),
 ]
 
 
