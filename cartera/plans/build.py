@@ -8,8 +8,9 @@ Steps, in dependency order:
    are parsed once) and publish ``clients``;
 4. clean the companies' tax IDs and publish ``companies``; publish ``issuers``.
 
-Every table is a full rebuild in overwrite mode: rerunning the build, also
-after a stop partway, leaves the same four tables and never doubles rows.
+Every run is a full rebuild into a new output folder: rerunning the build,
+also after a stop partway, publishes the same four tables again in a fresh
+folder and never doubles rows; nothing already published is deleted.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ BUILT_TABLES = ("drawdowns", "clients", "companies", "issuers")
 
 
 def build_portfolio(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Run the build over ``lines`` into ``out_dir``; one row per table with its row count."""
+    """Run the build over ``lines`` into the new folder ``out_dir``; one row per table with its row count."""
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
     publish_table(clean_loans(load_loan_file(lines)), f"{out}/drawdowns")

@@ -24,7 +24,7 @@ def store_loans_by_person(loans: DataFrame, table_name: str, path: str, n_bucket
     n = n_buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), loans.rdd.getNumPartitions())
     (
         loans.repartition(n, "person_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .format("parquet")
         .option("path", path)
         .bucketBy(n, "person_id")

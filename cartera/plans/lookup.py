@@ -117,7 +117,7 @@ def store_lookup_layout(persons: DataFrame, path: str, n_partitions: int | None
         .sortWithinPartitions(*keys, "_spread")
         .drop("_spread")
     )
-    writer = clustered.write.mode("overwrite")
+    writer = clustered.write.mode("errorifexists")
     for key in keys:
         writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
     writer.parquet(path)

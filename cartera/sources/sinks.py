@@ -1,8 +1,10 @@
 """Writing tables and reports.
 
-* :func:`publish_table` rebuilds a stored table from scratch.  Overwrite mode
-  makes a rerun -- also after a stop partway -- leave exactly one copy of the
-  rows, never a doubled table.
+* :func:`publish_table` writes a complete new copy of a table.  It never
+  replaces or deletes existing data: publishing to a folder that already
+  exists fails, so a rerun -- also after a stop partway -- publishes into a
+  new folder and no copy ever holds doubled rows.  Retire old copies with the
+  storage's own lifecycle rules.
 * :func:`export_csv` writes a report as a valid, fully quoted CSV file with a
   header and refuses to overwrite an existing export.
 """
@@ -13,8 +15,8 @@ from pyspark.sql import DataFrame
 
 
 def publish_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the Parquet table at ``path``, replacing any previous version."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a complete Parquet table at the new folder ``path``."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, header: list[str] | None = None, single_file: bool = True) -> None:

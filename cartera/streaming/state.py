@@ -5,12 +5,13 @@ no matter how late: there is no watermark, so Spark keeps one state entry per
 key (per borrower, or per month and company) in its state store, which is
 checkpointed with the query's progress.
 
-Each micro-batch emits the keys it changed (update mode).  ``foreachBatch``
-writes them to ``<state>/batch_id=N``, overwriting that one folder, so a batch
-replayed after a failure rewrites the same rows instead of adding them.  The
-current table is the latest row of every key across batches; because the
-measures only grow (counts, flags, non-negative fees), the latest row is also
-the largest, which a plain hash aggregation finds.
+Each micro-batch emits the keys it changed (update mode) and ``foreachBatch``
+appends them, tagged with the batch id, to the state folder; nothing is ever
+deleted.  The current table is the latest row of every key across batches.
+Because the measures only grow (counts, flags, non-negative fees), the latest
+row is also the largest, which a plain hash aggregation finds -- and a batch
+replayed after a failure appends the very same rows again, which leaves every
+maximum unchanged, so replays cannot double count.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def loans_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def _batch_writer(state_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
 
     return write
 

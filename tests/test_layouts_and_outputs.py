@@ -81,17 +81,25 @@ def test_surname_export_round_trip(spark, scratch):
 
 def test_build_is_repeatable(spark, data_root, scratch):
     lines = read_table(spark, f"{data_root}/odd", "landing_lines")
-    first = {r["table_name"]: r["n_rows"] for r in build.build_portfolio(lines, scratch).collect()}
-    again = {r["table_name"]: r["n_rows"] for r in build.build_portfolio(lines, scratch).collect()}
+    first = {r["table_name"]: r["n_rows"] for r in build.build_portfolio(lines, f"{scratch}/one").collect()}
+    again = {r["table_name"]: r["n_rows"] for r in build.build_portfolio(lines, f"{scratch}/two").collect()}
     assert first == again
+    for name in build.BUILT_TABLES:
+        assert _same(spark.read.parquet(f"{scratch}/one/{name}"), spark.read.parquet(f"{scratch}/two/{name}"))
     assert set(first) == set(build.BUILT_TABLES)
     counts = lines.where("line_no != 1").groupBy("feed").count().collect()
     by_feed = {r["feed"]: r["count"] for r in counts}
     assert first["drawdowns"] == by_feed["loans"] and first["clients"] == by_feed["clients"]
-    clients = spark.read.parquet(f"{scratch}/clients")
+    clients = spark.read.parquet(f"{scratch}/one/clients")
     assert {"status", "issues", "file_name"} <= set(clients.columns)
-    assert "fee" in spark.read.parquet(f"{scratch}/drawdowns").columns
-    assert "tax_id" in spark.read.parquet(f"{scratch}/companies").columns
+    assert "fee" in spark.read.parquet(f"{scratch}/one/drawdowns").columns
+    assert "tax_id" in spark.read.parquet(f"{scratch}/one/companies").columns
+    try:
+        build.build_portfolio(lines, f"{scratch}/one")
+        replaced = True
+    except Exception:
+        replaced = False
+    assert not replaced, "a published table must never be replaced"
 
 
 def test_risk_score_beats_chance_on_held_out_drawdowns(spark, data_root):
