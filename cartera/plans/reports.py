@@ -582,7 +582,7 @@ def approx_loss_quantiles(loans: DataFrame, quantiles=LOSS_QUANTILES, accuracy:
     sketch = population.agg(F.percentile_approx(loss, list(quantiles), accuracy).alias("v"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return sketch.select(F.posexplode("v").alias("i", "loss_pct")).select(
-        qs.getItem(F.col("i")).alias("q"), F.col("loss_pct").cast("double")
+        F.element_at(qs, F.col("i") + 1).alias("q"), F.col("loss_pct").cast("double")
     )
 
 

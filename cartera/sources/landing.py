@@ -28,16 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartera.functions.encoding import decode_bytes
-from cartera.sources.schemas import (
-    COMPANIES,
-    DEFAULT_ENTITY_TYPE,
-    FEEDS,
-    ISSUERS,
-    LOANS,
-    PERSONS,
-    Field,
-    TableSpec,
-)
+from cartera.sources.schemas import DEFAULT_ENTITY_TYPE, FEEDS, ISSUERS, Field, TableSpec
 
 NULL_MARKER = "\\N"
 

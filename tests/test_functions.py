@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, getcontext
 
 from pyspark.sql import functions as F
 
 from cartera.functions import fold, parse_dmy, percent
 from cartera.functions.encoding import decode_bytes
-from cartera.plans.cleaning import clean_companies, clean_loans, fee_column
+from cartera.plans.cleaning import clean_companies, clean_loans
 
 
 def test_fold_merges_case_and_accents_but_not_spaces(spark):
@@ -72,10 +72,8 @@ def test_percent_on_large_sums_is_exact(spark):
     rows = [(Decimal(rnd.randint(0, 10**20)) / 100, Decimal(rnd.randint(1, 10**21)) / 100) for _ in range(500)]
     df = spark.createDataFrame(rows, "w decimal(25,2), a decimal(25,2)")
     got = [r[0] for r in df.select(percent(F.col("w"), F.col("a"))).collect()]
+    getcontext().prec = 60
     for (w, a), value in zip(rows, got):
-        from decimal import getcontext
-
-        getcontext().prec = 60
         expected = (w * 100 / a).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         assert value == expected
 
@@ -94,7 +92,6 @@ def test_fee_tiers_and_writeoff_default(spark):
     rows = clean_loans(loans).select("fee", "writeoff_date").collect()
     assert [r.fee for r in rows] == [Decimal("50.00"), Decimal("75.00"), Decimal("50.00"), Decimal("75.00")]
     assert [r.writeoff_date for r in rows] == [dt.date(2000, 1, 1)] * 3 + [dt.date(2022, 6, 1)]
-    assert fee_column is not None
 
 
 def test_tax_id_cleaning_keeps_dashes_and_nulls(spark):
