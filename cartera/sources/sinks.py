@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, path: str) -> None:
@@ -41,3 +42,23 @@ def export_csv(df: DataFrame, path: str, header: list[str] | None = None, single
         .option("nullValue", "")
         .csv(path)
     )
+
+
+def export_unescaped(df: DataFrame, path: str, header: list[str] | None = None) -> None:
+    """Export in the legacy server form: every field in double quotes, inner quotes left as they are.
+
+    NULL is written as the bare word ``NULL``; lines end with LF.  This form is
+    not valid CSV when a field holds a quote; use :func:`export_csv` unless a
+    consumer needs the legacy layout.  One part file; the header comes first.
+    """
+    names = header or df.columns
+    fields = [
+        F.when(F.col(c).isNull(), F.lit("NULL")).otherwise(F.concat(F.lit('"'), F.col(c).cast("string"), F.lit('"')))
+        for c in df.columns
+    ]
+    head = df.sparkSession.range(1).select(
+        F.concat_ws(",", *[F.lit(f'"{n}"') for n in names]).alias("value"), F.lit(0).alias("_order")
+    )
+    body = df.select(F.concat_ws(",", *fields).alias("value"), F.lit(1).alias("_order"))
+    lines = head.unionByName(body).orderBy("_order").coalesce(1).select("value")
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -117,3 +117,15 @@ def test_top_companies_with_larger_n_nests(spark, data_root):
     two = reports.top_companies_by_month(loans, companies, n=2)
     five = reports.top_companies_by_month(loans, companies, n=5)
     assert _same(two, five.where("rank <= 2"))
+
+
+def test_unescaped_export_form(spark, scratch):
+    from cartera.sources.sinks import export_unescaped
+
+    # Made-up rows: a quote inside a field and a NULL.
+    df = spark.createDataFrame([("O\"Neil", 1), (None, 2)], "name string, n int")
+    export_unescaped(df, f"{scratch}/legacy", header=["Nombre", "N"])
+    files = glob.glob(f"{scratch}/legacy/part-*")
+    text = "".join(open(f, encoding="utf-8").read() for f in files)
+    assert text.splitlines()[0] == '"Nombre","N"'
+    assert sorted(text.splitlines()[1:]) == sorted(['"O"Neil","1"', 'NULL,"2"'])
