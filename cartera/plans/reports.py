@@ -86,24 +86,38 @@ def loan_group_counts(loans: DataFrame) -> DataFrame:
 
 
 def monthly_drawdowns(loans: DataFrame, cutoff: dt.date = FEE_CUTOFF) -> DataFrame:
-    """Per calendar year and month of drawdown: count, amount, fees and write-offs."""
+    """Per calendar year and month of drawdown: count, amount, fees and write-offs.
+
+    Drawdowns are first summed per raw date text (a hash aggregation with no
+    parsing); only the distinct texts -- a few thousand, however many
+    drawdowns there are -- are then parsed.
+    """
+    per_text = loans.groupBy("opened_raw").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("a"),
+        F.count_if(written_off_by_amount()).alias("w"),
+    )
     opened = parse_dmy("opened_raw")
-    return loans.groupBy(F.year(opened).alias("year"), F.month(opened).alias("month")).agg(
-        F.count(F.lit(1)).alias("n_loans"),
-        F.sum("amount").cast(SUM_TYPE).alias("total_amount"),
-        F.sum(fee_column(opened, cutoff)).cast(SUM_TYPE).alias("total_fee"),
-        F.count_if(written_off_by_amount()).alias("n_writeoffs"),
+    return per_text.groupBy(F.year(opened).alias("year"), F.month(opened).alias("month")).agg(
+        F.sum("n").cast("long").alias("n_loans"),
+        F.sum("a").cast(SUM_TYPE).alias("total_amount"),
+        F.sum(fee_column(opened, cutoff) * F.col("n")).cast(SUM_TYPE).alias("total_fee"),
+        F.sum("w").cast("long").alias("n_writeoffs"),
     )
 
 
 def writeoff_consistency(loans: DataFrame, default_date: dt.date = NO_WRITEOFF_DATE) -> DataFrame:
-    """Drawdowns by agreement between a positive write-off amount and a real write-off date."""
+    """Drawdowns by agreement between a positive write-off amount and a real write-off date.
+
+    Summed per raw write-off text first, so each distinct text is parsed once.
+    """
+    per_text = loans.groupBy("writeoff_raw", written_off_by_amount().alias("has_amount")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("writeoff_amount").alias("w")
+    )
     has_date = F.coalesce(parse_dmy("writeoff_raw") != F.lit(default_date), F.lit(False))
-    return loans.groupBy(
-        written_off_by_amount().alias("has_amount"), has_date.alias("has_date")
-    ).agg(
-        F.count(F.lit(1)).alias("n_loans"),
-        F.coalesce(F.sum("writeoff_amount"), _zero_sum()).cast(SUM_TYPE).alias("total_writeoff"),
+    return per_text.groupBy("has_amount", has_date.alias("has_date")).agg(
+        F.sum("n").cast("long").alias("n_loans"),
+        F.coalesce(F.sum("w"), _zero_sum()).cast(SUM_TYPE).alias("total_writeoff"),
     )
 
 
@@ -115,8 +129,15 @@ def _date_class(raw: str):
 
 
 def date_quality(loans: DataFrame) -> DataFrame:
-    """Drawdown and write-off date texts counted as valid, empty, NULL or invalid."""
-    pairs = loans.groupBy(_date_class("opened_raw").alias("o"), _date_class("writeoff_raw").alias("w")).count()
+    """Drawdown and write-off date texts counted as valid, empty, NULL or invalid.
+
+    Counted per distinct pair of raw texts first, so each text is classified
+    once per pair rather than once per drawdown.
+    """
+    texts = loans.groupBy("opened_raw", "writeoff_raw").count()
+    pairs = texts.groupBy(_date_class("opened_raw").alias("o"), _date_class("writeoff_raw").alias("w")).agg(
+        F.sum("count").alias("count")
+    )
     both = pairs.select(
         F.explode(
             F.array(
@@ -142,13 +163,15 @@ def _company_keys(companies: DataFrame) -> DataFrame:
 def monthly_fees_by_company(loans: DataFrame, companies: DataFrame, cutoff: dt.date = FEE_CUTOFF) -> DataFrame:
     """Fees per calendar month and raw company name (NULL for unmatched drawdowns).
 
-    Fees are summed per month and raw company code first, so the join to the
-    company list sees months x codes rows, not one row per drawdown.  Works on
-    a streaming ``loans`` too (a stream-static join followed by aggregation).
+    Drawdowns are counted per raw date text and company code first (no
+    parsing), each distinct text is parsed once, and fees are summed per month
+    and raw code, so the join to the company list sees months x codes rows,
+    not one row per drawdown.
     """
+    per_text = loans.groupBy("opened_raw", "group_code").agg(F.count(F.lit(1)).alias("n"))
     opened = parse_dmy("opened_raw")
-    per_code = loans.groupBy(F.month(opened).alias("month"), F.col("group_code")).agg(
-        F.sum(fee_column(opened, cutoff)).alias("fee")
+    per_code = per_text.groupBy(F.month(opened).alias("month"), F.col("group_code")).agg(
+        F.sum(fee_column(opened, cutoff) * F.col("n")).alias("fee")
     )
     comp = _company_keys(companies).select("_g", "company_name")
     joined = per_code.join(comp, fold(per_code["group_code"]) == comp["_g"], "left")
@@ -296,8 +319,15 @@ def surname_borrower_count(persons: DataFrame, loans: DataFrame, surname: str =
 def surname_writeoff_count(
     persons: DataFrame, loans: DataFrame, surname: str = SURNAME, default_date: dt.date = NO_WRITEOFF_DATE
 ) -> DataFrame:
-    """Distinct people with ``surname`` having a drawdown written off by amount or by date."""
-    written_off = loans.where(written_off_by_amount_or_date(default=default_date))
+    """Distinct people with ``surname`` having a drawdown written off by amount or by date.
+
+    Drawdowns are reduced per borrower and raw write-off text before the date
+    is parsed, so each text is parsed once per borrower, not once per drawdown.
+    """
+    per_text = loans.groupBy("person_id", "writeoff_raw").agg(F.max(written_off_by_amount()).alias("_amt"))
+    written_off = per_text.where(
+        F.col("_amt") | (F.coalesce(parse_dmy("writeoff_raw"), F.lit(default_date)) != F.lit(default_date))
+    )
     return distinct_borrowers(surname_cohort(persons, surname), written_off).withColumnRenamed(
         "n_borrowers", "n_written_off"
     )
