@@ -12,10 +12,23 @@ Because the measures only grow (counts, flags, non-negative fees), the latest
 row is also the largest, which a plain hash aggregation finds -- and a batch
 replayed after a failure appends the very same rows again, which leaves every
 maximum unchanged, so replays cannot double count.
+
+The state folder is partitioned by batch id.  Every ``compact_every``
+batches the writer also stores a snapshot -- the latest row of every key up
+to that batch -- in a new folder under ``_snapshots`` (hidden from readers
+of the state folder) and then appends its location to a small manifest.
+Readers take the newest listed snapshot plus only the batch partitions after
+it (partition pruning), so reading the current table costs one row per key
+plus recent changes, however long the stream has run.  Old batches and
+snapshots stay where they are; retire them with the storage's own rules.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,18 +51,69 @@ def loans_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _batch_writer(state_path: str):
+SNAPSHOTS = "_snapshots"
+COMPACT_EVERY = 50
+FLAG_KEYS, FLAG_MEASURES = ["person_id"], ["has_writeoff", "n_loans"]
+FEE_KEYS, FEE_MEASURES = ["month", "company_name"], ["total_fee"]
+
+
+def _last_snapshot(spark: SparkSession, state_path: str, at_most: int | None = None) -> tuple[int, str] | None:
+    """The newest complete snapshot listed in the manifest, as ``(upto, path)``."""
+    try:
+        manifest = spark.read.parquet(f"{state_path}/{SNAPSHOTS}/manifest")
+    except AnalysisException:
+        return None
+    if at_most is not None:
+        manifest = manifest.where(F.col("upto") <= at_most)
+    row = manifest.orderBy(F.col("upto").desc(), F.col("path").desc()).limit(1).collect()
+    return (row[0]["upto"], row[0]["path"]) if row else None
+
+
+def latest_rows(spark: SparkSession, state_path: str, keys: list[str], measures: list[str],
+                upto: int | None = None) -> DataFrame:
+    """The latest (largest) measures of every key, from the newest snapshot and the batches after it."""
+    updates = spark.read.parquet(state_path)
+    parts = []
+    snapshot = _last_snapshot(spark, state_path, at_most=upto)
+    if snapshot:
+        done, path = snapshot
+        parts.append(spark.read.parquet(path).select(*keys, *measures))
+        updates = updates.where(F.col("batch_id") > done)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    parts.append(updates.select(*keys, *measures))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
+
+
+def compact_state(spark: SparkSession, state_path: str, keys: list[str], measures: list[str], upto: int) -> str:
+    """Store the latest row of every key up to batch ``upto`` as a new snapshot; return its folder.
+
+    The snapshot is written to a fresh folder and listed in the manifest only
+    once complete, so a failure partway leaves the manifest as it was.
+    """
+    path = f"{state_path}/{SNAPSHOTS}/upto-{upto}-{uuid.uuid4().hex}"
+    latest_rows(spark, state_path, keys, measures, upto=upto).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(upto, path)], "upto long, path string").write.mode("append").parquet(
+        f"{state_path}/{SNAPSHOTS}/manifest"
+    )
+    return path
+
+
+def _batch_writer(state_path: str, keys: list[str], measures: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(state_path)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_state(batch.sparkSession, state_path, keys, measures, batch_id)
 
     return write
 
 
 def _start(aggregated: DataFrame, state_path: str, checkpoint_path: str, name: str,
-           available_now: bool) -> StreamingQuery:
+           available_now: bool, keys: list[str], measures: list[str], compact_every: int) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(state_path))
+        .foreachBatch(_batch_writer(state_path, keys, measures, compact_every))
         .option("checkpointLocation", checkpoint_path)
         .queryName(name)
     )
@@ -58,22 +122,23 @@ def _start(aggregated: DataFrame, state_path: str, checkpoint_path: str, name: s
 
 
 def start_borrower_flags(
-    loans: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True
+    loans: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain per-borrower drawdown counts and write-off flags over a drawdown stream."""
     aggregated = loans.groupBy("person_id").agg(
         F.max(written_off_by_amount().cast("int")).alias("has_writeoff"),
         F.count(F.lit(1)).alias("n_loans"),
     )
-    return _start(aggregated, state_path, checkpoint_path, "borrower_flags", available_now)
+    return _start(aggregated, state_path, checkpoint_path, "borrower_flags", available_now,
+                  FLAG_KEYS, FLAG_MEASURES, compact_every)
 
 
 def current_borrower_flags(spark: SparkSession, state_path: str) -> DataFrame:
     """Current per-borrower flags from the state folder written by :func:`start_borrower_flags`."""
-    updates = spark.read.parquet(state_path)
-    return updates.groupBy("person_id").agg(
-        F.max("has_writeoff").cast("int").alias("has_writeoff"),
-        F.max("n_loans").cast("long").alias("n_loans"),
+    latest = latest_rows(spark, state_path, FLAG_KEYS, FLAG_MEASURES)
+    return latest.select(
+        "person_id", F.col("has_writeoff").cast("int").alias("has_writeoff"), F.col("n_loans").cast("long").alias("n_loans")
     )
 
 
@@ -84,7 +149,8 @@ def current_client_status(persons: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def start_monthly_fees(
-    loans: DataFrame, companies: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True
+    loans: DataFrame, companies: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain fee totals per month and company name over a drawdown stream."""
     opened = parse_dmy("opened_raw")
@@ -93,11 +159,11 @@ def start_monthly_fees(
     # A stream-static join is per row; the only stateful operator is the aggregation.
     joined = rows.join(comp, rows["_lg"] == comp["_g"], "left")
     fees = joined.groupBy("month", "company_name").agg(F.sum("fee").cast(SUM_TYPE).alias("total_fee"))
-    return _start(fees, state_path, checkpoint_path, "monthly_fees", available_now)
+    return _start(fees, state_path, checkpoint_path, "monthly_fees", available_now,
+                  FEE_KEYS, FEE_MEASURES, compact_every)
 
 
 def current_top_companies_by_month(spark: SparkSession, state_path: str, n: int = 2) -> DataFrame:
     """Current monthly top-``n`` fee ranking from the state folder of :func:`start_monthly_fees`."""
-    updates = spark.read.parquet(state_path)
-    latest = updates.groupBy("month", "company_name").agg(F.max("total_fee").cast(SUM_TYPE).alias("total_fee"))
-    return rank_monthly_fees(latest, n)
+    latest = latest_rows(spark, state_path, FEE_KEYS, FEE_MEASURES)
+    return rank_monthly_fees(latest.select("month", "company_name", F.col("total_fee").cast(SUM_TYPE).alias("total_fee")), n)

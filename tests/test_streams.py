@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -100,3 +101,38 @@ def test_top_companies_stream_equals_batch(spark, data_root, scratch):
     current = state.current_top_companies_by_month(spark, f"{scratch}/s")
     batch = top_companies_by_month(read_table(spark, f"{data_root}/odd", "loans"), companies)
     assert _same(current, batch)
+
+
+def test_compacted_state_equals_batch_and_prunes_old_batches(spark, data_root, scratch):
+    folder, pieces = _split_loans(data_root, scratch, parts=3)
+    state_dir, checkpoint = f"{scratch}/state", f"{scratch}/ck"
+    for i, piece in enumerate(pieces):
+        _deliver(piece, folder, f"loans-{i}.parquet")
+        # A snapshot after every second batch; the third batch stays uncompacted.
+        q = state.start_borrower_flags(
+            state.loans_stream(spark, folder, max_files_per_trigger=1), state_dir, checkpoint, compact_every=2
+        )
+        q.awaitTermination()
+    manifest = spark.read.parquet(f"{state_dir}/{state.SNAPSHOTS}/manifest").collect()
+    assert [r["upto"] for r in manifest] == [1]
+    current = state.current_borrower_flags(spark, state_dir)
+    assert _same(current, borrower_flags(read_table(spark, f"{data_root}/odd", "loans")))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 1\)", plan), plan
+
+
+def test_compacted_fee_state_equals_batch(spark, data_root, scratch):
+    folder, pieces = _split_loans(data_root, scratch, parts=3)
+    companies = read_table(spark, f"{data_root}/odd", "companies")
+    for i, piece in enumerate(pieces):
+        _deliver(piece, folder, f"loans-{i}.parquet")
+        q = state.start_monthly_fees(
+            state.loans_stream(spark, folder, max_files_per_trigger=1), companies, f"{scratch}/s", f"{scratch}/ck",
+            compact_every=1,
+        )
+        q.awaitTermination()
+    manifest = spark.read.parquet(f"{scratch}/s/{state.SNAPSHOTS}/manifest").collect()
+    assert sorted(r["upto"] for r in manifest) == [0, 1, 2]
+    current = state.current_top_companies_by_month(spark, f"{scratch}/s")
+    batch = top_companies_by_month(read_table(spark, f"{data_root}/odd", "loans"), companies)
+    assert _same(current, batch)
