@@ -246,6 +246,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.load_audit(_parsed(spark, data_dir, "landing_lines"))
 
 
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered loan file, the drawdown lines dated a week or more before its business day."""
+    return landing.late_deliveries(_parsed(spark, data_dir, "landing_lines"))
+
+
 # Streams -----------------------------------------------------------------------------
 
 

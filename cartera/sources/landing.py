@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartera.functions.dates import parse_dmy
 from cartera.functions.encoding import decode_bytes
+from cartera.functions.money import percent
 from cartera.sources.schemas import DEFAULT_ENTITY_TYPE, FEEDS, ISSUERS, Field, TableSpec
 
 NULL_MARKER = "\\N"
@@ -36,6 +38,10 @@ NULL_MARKER = "\\N"
 DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
 # A whole number: optional sign and digits, with spaces around.
 INTEGER_PATTERN = r"^ *[+-]?\d+ *$"
+# The business day in a delivered file's name: eight digits, yyyyMMdd, just before the extension.
+FILE_DAY_PATTERN = r"(\d{8})\.[^./]*$"
+# A drawdown dated this many days or more before its file's business day is a late delivery.
+LATE_AFTER_DAYS = 7
 
 
 def line_text(line: Column, charset: str) -> Column:
@@ -233,3 +239,50 @@ def load_audit(lines: DataFrame) -> DataFrame:
         F.count_if(is_row & F.col("repaired")).alias("n_repaired"),
         F.count_if("_crlf").alias("n_crlf"),
     ).select("feed", "file_name", "received_at", "n_lines", "n_rows", "n_repaired", "n_crlf")
+
+
+def file_day(name: Column) -> Column:
+    """The business day a delivered file covers, from its name; NULL when the name has none."""
+    digits = F.regexp_extract(name, FILE_DAY_PATTERN, 1)
+    return F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
+
+
+def late_deliveries(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivered loan file: drawdown lines dated well before the file's business day.
+
+    Each data line is read with the loan declaration, its drawdown date is
+    parsed as day/month/year and compared with the business day in the file
+    name.  A line is late when it is dated ``late_after_days`` or more days
+    before that day, and ahead when it is dated after it; lines whose date
+    does not parse are undated.  Header lines are counted apart, so a file
+    holding only its header still appears.  One scan and one hash aggregation
+    per file; the counts are algebraic, so partial aggregation runs before the
+    shuffle and a file holding most lines costs no more than its line count.
+    """
+    spec = FEEDS["loans"]
+    loan_lines = lines.where(F.col("feed") == "loans")
+    parsed = parse_lines(loan_lines, line_text(F.col("line"), spec.charset), spec, ["file_name", "line_no"])
+    is_row = F.col("line_no") != 1
+    dated = parsed.select(
+        "file_name",
+        is_row.alias("_row"),
+        F.when(is_row, F.datediff(file_day(F.col("file_name")), parse_dmy("opened_raw"))).alias("_lag"),
+    )
+    late = F.col("_lag") >= late_after_days
+    counts = dated.groupBy("file_name").agg(
+        F.count_if("_row").alias("n_rows"),
+        F.count_if(F.col("_row") & F.col("_lag").isNull()).alias("n_undated"),
+        F.count_if(late).alias("n_late"),
+        F.count_if(F.col("_lag") < 0).alias("n_ahead"),
+        F.max(F.when(late, F.col("_lag"))).alias("max_late_days"),
+    )
+    return counts.select(
+        "file_name",
+        file_day(F.col("file_name")).alias("business_day"),
+        "n_rows",
+        "n_undated",
+        "n_late",
+        "n_ahead",
+        "max_late_days",
+        percent(F.col("n_late"), F.col("n_rows")).alias("late_pct"),
+    )

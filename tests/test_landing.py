@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -190,3 +191,113 @@ def test_load_audit_agrees_with_the_loaders(spark, data_root, folder):
             repaired[r["file_name"]][1] += 1 if len(r["issues"]) else 0
     audit = {r["file_name"]: (r["n_rows"], r["n_repaired"]) for r in landing.load_audit(lines).collect()}
     assert {k: tuple(v) for k, v in repaired.items()} == {k: v for k, v in audit.items() if v[0] > 0}
+
+
+_DMY = re.compile(r"^ *(\d{1,2})/(\d{1,2})/(\d{4}|\d{2}$)")
+
+
+def _plain_dmy(text):
+    """Day/month/year at the start of the text, as the date parser reads it."""
+    if text is None:
+        return None
+    m = _DMY.match(text)
+    if not m:
+        return None
+    day, month, year = int(m.group(1)), int(m.group(2)), m.group(3)
+    y = int(year)
+    if len(year) == 2:
+        y = 2000 + y if y < 70 else 1900 + y
+    try:
+        return dt.date(y, month, day)
+    except ValueError:
+        return None
+
+
+def _plain_late_deliveries(rows, late_after_days=7):
+    out = {}
+    for r in rows:
+        if r["feed"] != "loans":
+            continue
+        m = re.search(r"(\d{8})\.[^./]*$", r["file_name"])
+        try:
+            day = dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+        except ValueError:
+            day = None
+        counts = out.setdefault(r["file_name"], {"business_day": day, "n_rows": 0, "n_undated": 0,
+                                                 "n_late": 0, "n_ahead": 0, "max_late_days": None})
+        if r["line_no"] == 1:
+            continue
+        counts["n_rows"] += 1
+        values, _ = reference_load(bytes(r["line"]), "loans")
+        opened = _plain_dmy(values[FEEDS["loans"].columns.index("opened_raw")])
+        lag = (day - opened).days if (day is not None and opened is not None) else None
+        if lag is None:
+            counts["n_undated"] += 1
+        elif lag >= late_after_days:
+            counts["n_late"] += 1
+            counts["max_late_days"] = max(lag, counts["max_late_days"] or lag)
+        elif lag < 0:
+            counts["n_ahead"] += 1
+    return out
+
+
+def _late_rows(df):
+    keep = ["business_day", "n_rows", "n_undated", "n_late", "n_ahead", "max_late_days"]
+    return {r["file_name"]: {k: r[k] for k in keep} for r in df.collect()}
+
+
+def test_late_deliveries_on_made_up_files(spark):
+    # Made-up loan files: a week-long window, late and future-dated lines,
+    # undated lines, a header-only file and a name without a business day.
+    def line(name, no, opened):
+        return ("loans", name, None, no, f"G0001;1;{opened};10.00;;0".encode())
+
+    a = "drawdowns_0000001_20240310.csv"
+    rows = [
+        ("loans", a, None, 1, b"header"),
+        line(a, 2, "10/03/2024"),
+        line(a, 3, "4/3/2024"),
+        line(a, 4, "03/03/2024"),
+        line(a, 5, "09/02/24"),
+        line(a, 6, "11/03/2024"),
+        line(a, 7, "sin fecha"),
+        line(a, 8, "31/02/2024"),
+        ("loans", a, None, 9, b""),
+        ("loans", "drawdowns_0000002_20240311.csv", None, 1, b"header"),
+        ("loans", "drawdowns_extra.csv", None, 1, b"header"),
+        line("drawdowns_extra.csv", 2, "01/01/2024"),
+        ("clients", "register_0000001_20240310.csv", None, 1, b"header"),
+        ("clients", "register_0000001_20240310.csv", None, 2, b"1,Jos\xe9,\\N,Pe\xf1a,\\N,LEON"),
+    ]
+    got = _late_rows(landing.late_deliveries(spark.createDataFrame(rows, LANDING_LINES)))
+    assert got == {
+        a: {"business_day": dt.date(2024, 3, 10), "n_rows": 8, "n_undated": 3, "n_late": 2,
+            "n_ahead": 1, "max_late_days": 30},
+        "drawdowns_0000002_20240311.csv": {"business_day": dt.date(2024, 3, 11), "n_rows": 0,
+                                           "n_undated": 0, "n_late": 0, "n_ahead": 0, "max_late_days": None},
+        "drawdowns_extra.csv": {"business_day": None, "n_rows": 1, "n_undated": 1, "n_late": 0,
+                                "n_ahead": 0, "max_late_days": None},
+    }
+    pct = {r["file_name"]: r["late_pct"] for r in landing.late_deliveries(spark.createDataFrame(rows, LANDING_LINES)).collect()}
+    assert pct[a] == Decimal("25.000000") and pct["drawdowns_0000002_20240311.csv"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_deliveries_matches_a_plain_reading(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    lines = read_table(spark, data_dir, "landing_lines")
+    expected = _plain_late_deliveries(pq.read_table(f"{data_dir}/landing_lines.parquet").to_pylist())
+    assert _late_rows(landing.late_deliveries(lines)) == expected
+
+
+def test_filtering_loaded_rows_never_decodes_other_feeds_strictly(spark):
+    # Made-up lines: a Windows-1252 register line next to a loan file; a filter
+    # on a parsed loan field must not fail on the register line's bytes.
+    rows = [
+        ("clients", "register.csv", None, 2, b"1,Jos\xe9,\\N,Pe\xf1a,\\N,LEON"),
+        ("loans", "drawdowns.csv", None, 2, b"G1;7;05/03/2021;1;;0"),
+        ("loans", "drawdowns.csv", None, 3, b"G\xe9;8;05/03/2021;1;;0"),
+    ]
+    loaded = landing.load_loan_file(spark.createDataFrame(rows, LANDING_LINES))
+    got = loaded.where(F.col("person_id") > 0).orderBy("line_no").select("group_code", "person_id").collect()
+    assert [tuple(r) for r in got] == [("G1", 7), ("G�", 8)]
