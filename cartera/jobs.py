@@ -60,6 +60,11 @@ def client_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, cleaning.client_status(persons, loans), "client_status")
 
 
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person ID, the status and the days it became ACTIVO and BLOQUEADO."""
+    return cleaning.status_history(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
+
+
 def borrower_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.borrower_flags(_t(spark, data_dir, "loans"))
 

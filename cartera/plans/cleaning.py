@@ -135,6 +135,36 @@ def client_status(persons: DataFrame, loans: DataFrame) -> DataFrame:
     return with_status(persons, borrower_flags(loans))
 
 
+def status_history(persons: DataFrame, loans: DataFrame, default: dt.date = NO_WRITEOFF_DATE) -> DataFrame:
+    """Per registered person ID: the status and the days it moved INACTIVO, ACTIVO, BLOQUEADO.
+
+    ``active_since`` is the earliest drawdown date that parses; ``blocked_since``
+    the earliest real write-off date among the drawdowns written off by amount
+    (``default`` marks no date).  Either is NULL when no such date exists, so a
+    BLOQUEADO person may carry no ``blocked_since``.  Drawdowns are reduced to
+    one row per borrower first: count, max and min combine map-side, so a
+    borrower holding a third of all drawdowns costs one partial row per task.
+    Only that summary meets the distinct register IDs (NULL IDs name no one).
+    """
+    written_off = written_off_by_amount()
+    closed = parse_dmy("writeoff_raw")
+    summary = loans.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(written_off.cast("int")).alias("_wo"),
+        F.min(parse_dmy("opened_raw")).alias("active_since"),
+        F.min(F.when(written_off & (closed != F.lit(default)), closed)).alias("blocked_since"),
+    )
+    ids = persons.select("client_id").where(F.col("client_id").isNotNull()).distinct()
+    joined = ids.join(summary, ids["client_id"].cast("long") == summary["person_id"], "left")
+    return joined.select(
+        "client_id",
+        status_from_flags(F.col("_wo"), F.col("person_id").isNotNull()).alias("status"),
+        "active_since",
+        "blocked_since",
+        F.coalesce(F.col("_n"), F.lit(0)).alias("n_loans"),
+    )
+
+
 CLEAN_LOANS_SQL = f"""
 SELECT group_code, person_id, opened_raw, amount, writeoff_raw, writeoff_amount,
        {duck.dmy('opened_raw')} AS opened_date,
@@ -177,6 +207,20 @@ SELECT p.client_id, p.first_name, p.middle_name, p.paternal_surname, p.maternal_
 FROM persons p LEFT JOIN f ON CAST(p.client_id AS BIGINT) = f.person_id
 """
 
+STATUS_HISTORY_SQL = f"""
+WITH f AS (
+  SELECT person_id, count(*) AS n, max(CASE WHEN writeoff_amount > 0 THEN 1 ELSE 0 END) AS wo,
+         min({duck.dmy('opened_raw')}) AS active_since,
+         min(CASE WHEN writeoff_amount > 0 AND {duck.dmy('writeoff_raw')} <> DATE '2000-01-01'
+                  THEN {duck.dmy('writeoff_raw')} END) AS blocked_since
+  FROM loans GROUP BY person_id
+), ids AS (SELECT DISTINCT client_id FROM persons WHERE client_id IS NOT NULL)
+SELECT ids.client_id,
+       CASE WHEN f.wo = 1 THEN 'BLOQUEADO' WHEN f.person_id IS NOT NULL THEN 'ACTIVO' ELSE 'INACTIVO' END AS status,
+       f.active_since, f.blocked_since, CAST(coalesce(f.n, 0) AS BIGINT) AS n_loans
+FROM ids LEFT JOIN f ON CAST(ids.client_id AS BIGINT) = f.person_id
+"""
+
 CURRENT_CLIENT_STATUS_SQL = """
 WITH f AS (
   SELECT person_id, max(CASE WHEN writeoff_amount > 0 THEN 1 ELSE 0 END) AS wo FROM loans GROUP BY person_id

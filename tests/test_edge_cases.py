@@ -121,3 +121,34 @@ def test_lowest_loss_prefers_a_zero_amount(spark):
     assert first["amount"] == D("0.00") and first["loss_pct"] is None
     second = reports.lowest_loss_loan(loans.where("amount > 0")).first()
     assert second["loss_pct"] == D("33.333333")
+
+
+def test_status_history_dates_each_move(spark, people):
+    import datetime as dt
+
+    from cartera.plans.cleaning import status_history
+
+    # Made-up drawdowns: person 1 borrows twice and is written off twice (one
+    # write-off undated, one on the no-date sentinel, one real), person 2 only
+    # borrows, person 4 is written off with no usable date, 99 is unregistered.
+    loans = spark.createDataFrame(
+        [
+            ("G1", 1, "15/03/2021", D("100.00"), "", D("0.00")),
+            ("G1", 1, "02/01/2020", D("50.00"), "pendiente", D("10.00")),
+            ("G1", 1, "sin fecha", D("50.00"), "01/01/2000", D("5.00")),
+            ("G1", 1, "01/02/2021", D("50.00"), "30/06/2022", D("50.00")),
+            ("G1", 1, "01/02/2021", D("50.00"), "01/01/2021", D("0.00")),
+            ("G2", 2, "31/02/2021", D("10.00"), None, None),
+            ("G2", 4, "5/6/21", D("10.00"), "N/A", D("10.00")),
+            ("G3", 99, "01/01/2022", D("10.00"), "", D("0.00")),
+        ],
+        LOAN_SCHEMA,
+    )
+    got = {r["client_id"]: tuple(r)[1:] for r in status_history(people, loans).collect()}
+    assert got == {
+        1: ("BLOQUEADO", dt.date(2020, 1, 2), dt.date(2022, 6, 30), 5),
+        2: ("ACTIVO", None, None, 1),
+        3: ("INACTIVO", None, None, 0),
+        4: ("BLOQUEADO", dt.date(2021, 6, 5), None, 1),
+        5: ("INACTIVO", None, None, 0),
+    }

@@ -15,6 +15,7 @@ CASES = [
     ("clean_companies", jobs.clean_companies, cleaning.CLEAN_COMPANIES_SQL, False),
     ("prepare_issuers", jobs.prepare_issuers, cleaning.PREPARE_ISSUERS_SQL, False),
     ("client_status", jobs.client_status, cleaning.CLIENT_STATUS_SQL, False),
+    ("status_history", jobs.status_history, cleaning.STATUS_HISTORY_SQL, False),
     ("lowest_loss_loan", jobs.lowest_loss_loan, reports.LOWEST_LOSS_LOAN_SQL, True),
     ("loan_group_counts", jobs.loan_group_counts, reports.LOAN_GROUP_COUNTS_SQL, False),
     ("monthly_drawdowns", jobs.monthly_drawdowns, reports.MONTHLY_DRAWDOWNS_SQL, False),
