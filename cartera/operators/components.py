@@ -1,23 +1,18 @@
-"""Connected components of a bipartite graph of IDs and keys, as Spark jobs.
-
-Each edge links an integer ID to a key (an ID may have several keys and a key
-several IDs).  Two IDs are in one component when a chain of shared keys links
-them.  Every component is labelled with its smallest ID.
-
-The algorithm is min-label propagation with pointer jumping:
-
-1. every key takes the smallest label of its IDs (a grouped ``min``);
-2. every ID takes the smallest label of its keys;
-3. every ID jumps to the label of its label (a self-join), which halves
-   long chains each round.
-
-Labels only decrease and stay inside their component, so when no label
-changes the labels are the components' minima.  Each round is a few
-shuffled joins and hash aggregations (a key shared by a third of all rows
-is pre-aggregated map-side, and adaptive execution splits the skewed join
-partition).  The label table is checkpointed every round into the session's
-shared checkpoint folder, so lineage stays short and lost executors
-recompute one round at most.
+"""Connected components of large graphs, as Spark jobs.
+
+Two steps take turns until nothing changes.  Both look at each node, its neighbours and the
+smallest ID among them:
+
+* the large step links the neighbours above the node to that smallest ID;
+* the small step links the neighbours below the node, and the node itself, to it.
+
+Links only ever move towards smaller IDs of the same component, and a chain of any length
+and order shrinks by a large factor each time, so a few rounds are enough and none is
+imposed.  At the end every ID is linked to the smallest ID of its component.
+
+A node with a third of all links is no obstacle: minima are aggregated before they are
+shuffled, and adaptive execution splits its partition in the joins.  Links are checkpointed
+into the session's shared folder after each round, so that lost executors cost one round.
 """
 
 from __future__ import annotations
@@ -28,25 +23,41 @@ from pyspark.sql import functions as F
 from cartera.sources.workspace import shared_dir
 
 
-def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
-    """Rows ``(id, label)``: each ID of ``edges`` with the smallest ID of its component."""
-    shared_dir(edges.sparkSession)
-    e = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).distinct()
-    e = e.checkpoint()
-    labels = e.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = e.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        hooked = e.join(key_labels, "key").groupBy("id").agg(F.min("klabel").alias("label"))
-        parent = hooked.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = hooked.join(parent, hooked["label"] == parent["pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def _large_step(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("high").alias("low"), F.col("low").alias("high")))
+    both = both.toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Rows ``(id, label)``: each ID that ``links`` names in columns ``a`` and ``b``, with its component's smallest ID.
+
+    Links with a NULL end are left out; an ID linked to itself is a component of its own.
+    """
+    shared_dir(links.sparkSession)
+    ends = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    ends = ends.where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct().checkpoint()
+    now, before = ends.where("high <> low"), None
+    while True:
+        now = _small_step(_large_step(now)).select("high", "low").checkpoint()
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    own = ends.select(F.explode(F.array("high", "low")).alias("id")).distinct()
+    return own.join(now.toDF("id", "label"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def connected_components(edges: DataFrame, id_col: str = "id", key_col: str = "key") -> DataFrame:
+    """Rows ``(id, label)``: each ID of ``edges`` with the smallest ID that a chain of shared keys links it to."""
+    rows = edges.select(F.col(id_col).alias("id"), F.col(key_col).alias("key"))
+    first = rows.groupBy("key").agg(F.min("id").alias("first"))
+    return link_components(rows.join(first, "key"), "id", "first")
