@@ -3,9 +3,10 @@
 A document's set holds its distinct runs of ``width`` words.  Two documents are linked when
 ``100 * shared >= percent * all`` of their shingles; a class is what links connect.
 
-* **Points.**  Shingles are hashed into :data:`GROUPS` groups; a set's counts by group are a
-  point.  Two sets share at most the sum of the smaller count in each group, which a node of an
-  R-tree bounds from above for all points below it.
+* **Points.**  Shingles are hashed into groups; a set's counts by group are a point.  Two sets
+  share at most the sum of the smaller count in each group, which a node of an R-tree bounds from
+  above for all points below it.  Large sets have more groups, as the bound is only tight while
+  counts are small; points of different sets are folded to the smaller number of groups.
 * **Cells.**  One tree over all points can't prune: with this many dimensions every node would
   be visited.  So trees stand in cells.  Linked sets differ in at most ``d`` shingles, which
   their sizes limit; if shingles are dealt into more than ``d`` blocks, at least one block holds
@@ -35,7 +36,8 @@ from cartera.sources.tables import table_path
 from cartera.sources.workspace import shared_dir
 
 WIDTH, PERCENT = 5, 80
-GROUPS = 64
+#: A point has a power of two of groups: about one for each so many shingles, and at least the minimum.
+SHINGLES_PER_GROUP, MIN_GROUPS = 4, 64
 #: Points below an R-tree node.
 FANOUT = 32
 #: Sets that meet in one task, at most twice as many.
@@ -75,11 +77,18 @@ def set_codes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(total ^ sizes.astype(np.uint64))
 
 
-def points_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Shingles of each set by group."""
-    group = (mix(codes ^ _GROUP_SEED) % np.uint64(GROUPS)).astype(np.int64)
-    at = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + group
-    return np.bincount(at, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
+def groups_of(sizes: np.ndarray) -> np.ndarray:
+    """Groups of the points of sets of these sizes."""
+    wanted = np.maximum(sizes / SHINGLES_PER_GROUP, MIN_GROUPS)
+    return (2 ** np.floor(np.log2(wanted))).astype(np.int64)
+
+
+def points_of(codes: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Shingles of each set by group, one point after the other."""
+    first = np.cumsum(groups) - groups
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    group = mix(codes ^ _GROUP_SEED) % groups[owner].astype(np.uint64)
+    return np.bincount(first[owner] + group.astype(np.int64), minlength=int(groups.sum())).astype("<u2")
 
 
 def shared_needed(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray:
@@ -182,7 +191,7 @@ def tree_links(
 
     ``check(i, others)`` tells which of ``others`` are linked with ``i``.
     """
-    sizes = points.sum(1)
+    sizes = points.sum(1, dtype=np.int64)
     order = np.lexsort((*points.T[:4], sizes))
     points, sizes = points[order], sizes[order]
     starts = np.arange(0, len(points), FANOUT)
@@ -191,12 +200,12 @@ def tree_links(
     root, links = np.arange(len(points)), []
     for i in range(1, len(points)):
         node = np.flatnonzero((starts < i) & (100 * largest >= percent * sizes[i]))
-        bound = np.minimum(points[i], corners[node]).sum(1)
+        bound = np.minimum(points[i], corners[node]).sum(1, dtype=np.int64)
         node = node[bound >= shared_needed(sizes[i], smallest[node], percent)]
         near = (starts[node][:, None] + np.arange(FANOUT)).ravel()
         near = near[near < i]
         near = near[root[near] != root[i]]
-        near = near[np.minimum(points[i], points[near]).sum(1) >= shared_needed(sizes[i], sizes[near], percent)]
+        near = near[np.minimum(points[i], points[near]).sum(1, dtype=np.int64) >= shared_needed(sizes[i], sizes[near], percent)]
         if check is not None and len(near):
             near = near[check(int(order[i]), order[near])]
         for j in near:
@@ -206,25 +215,30 @@ def tree_links(
     return links
 
 
-def may_link(nodes: np.ndarray, leaves: np.ndarray, points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes that connect all pairs which may be linked, over leaves that stand together."""
+def may_link(leaves: np.ndarray, points: list[np.ndarray], percent: int) -> np.ndarray:
+    """Pairs of rows that connect all pairs which may be linked, for leaves that stand together."""
     starts, lengths = _runs(leaves)
-    a, b = [], []
-    for n in range(2, 9):  # all pairs of small leaves at once
-        first = starts[lengths == n]
-        i, j = (x for x in np.triu_indices(n, 1))
-        a.append((first[:, None] + i).ravel())
-        b.append((first[:, None] + j).ravel())
-    a, b = np.concatenate(a), np.concatenate(b)
-    found = np.zeros(len(a), bool)
-    for s in range(0, len(a), 1 << 16):
-        x, y = points[a[s : s + (1 << 16)]], points[b[s : s + (1 << 16)]]
-        found[s : s + (1 << 16)] = np.minimum(x, y).sum(1) >= shared_needed(x.sum(1), y.sum(1), percent)
-    pairs = [np.column_stack([a[found], b[found]])]
-    for start, n in zip(starts[lengths > 8], lengths[lengths > 8]):
-        pairs.append(np.array(tree_links(points[start : start + n], percent), np.int64).reshape(-1, 2) + start)
-    both = np.concatenate(pairs)
-    return nodes[both[:, 0]], nodes[both[:, 1]]
+    groups = np.minimum.reduceat([len(p) for p in points], starts)
+    pairs = [np.zeros((0, 2), np.int64)]
+    for n, g in sorted(set(zip(np.minimum(lengths, 9).tolist(), groups.tolist()))):
+        first = starts[(np.minimum(lengths, 9) == n) & (groups == g)]
+        if n == 9:
+            for start, end in zip(first, first + lengths[np.searchsorted(starts, first)]):
+                held = np.array([_folded(p, g) for p in points[start:end]])
+                pairs.append(np.array(tree_links(held, percent), np.int64).reshape(-1, 2) + start)
+            continue
+        for some in np.array_split(first, -(-len(first) * n * g // 4_000_000)):  # all pairs of small leaves at once
+            held = np.array([_folded(p, g) for start in some for p in points[start : start + n]]).reshape(-1, n, g)
+            size = held.sum(2, dtype=np.int64)
+            for i, j in zip(*np.triu_indices(n, 1)):
+                shared = np.minimum(held[:, i], held[:, j]).sum(1, dtype=np.int64)
+                close = some[shared >= shared_needed(size[:, i], size[:, j], percent)]
+                pairs.append(np.column_stack([close + i, close + j]))
+    return np.concatenate(pairs)
+
+
+def _folded(point: np.ndarray, groups: int) -> np.ndarray:
+    return point if len(point) == groups else point.reshape(-1, groups).sum(0, dtype=point.dtype)
 
 
 def true_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -241,7 +255,8 @@ def true_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         mine[own] = False
         return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
-    return tree_links(points_of(np.concatenate(sets), sizes), percent, check)
+    groups = np.full(len(sets), groups_of(sizes).min())
+    return tree_links(points_of(np.concatenate(sets), sizes, groups).reshape(len(sets), -1), percent, check)
 
 
 # --- Spark --------------------------------------------------------------------------------------
@@ -266,10 +281,6 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
-
-
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (the set's code; NULL if empty) and ``point`` of every row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -278,7 +289,9 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in text_slices(batches, "text"):
             codes, sizes = shingle_sets(find_words(batch.column("text"), lower=True), width)
             node = pa.array(set_codes(codes, sizes).view(np.int64), mask=sizes == 0)
-            point = pa.array([p.tobytes() for p in points_of(codes, sizes).astype("<u4")], pa.binary())
+            groups = groups_of(sizes)
+            points = np.split(points_of(codes, sizes, groups), np.cumsum(groups)[:-1])
+            point = pa.array([p.tobytes() if n else b"" for p, n in zip(points, sizes)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), node, point], ["doc_id", "n_shingles", "node", "point"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, point binary")
@@ -335,9 +348,9 @@ def _close(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_runs(batches, "leaf"):
-            node, leaf = (table[c].to_numpy() for c in ("node", "leaf"))
-            a, b = may_link(node, leaf, _matrix(table["point"]), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            points = [np.frombuffer(p, "<u2") for p in table["point"].to_pylist()]
+            pairs, node = may_link(table["leaf"].to_numpy(), points, percent), table["node"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], ["a", "b"])
 
     together = rows.join(points, "node").repartition("leaf").sortWithinPartitions("leaf")
     return together.select("leaf", "node", "point").mapInArrow(run, "a long, b long").distinct()
