@@ -44,6 +44,8 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED, PLAIN = _accent_table()
+# Accents stored as characters of their own, after their letter.
+COMBINING = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +54,7 @@ def _col(c: Column | str) -> Column:
 
 def fold(c: Column | str) -> Column:
     """Folded form of a text column: lower case, Latin accents removed."""
-    return F.translate(F.lower(_col(c)), ACCENTED, PLAIN)
+    return F.translate(F.lower(_col(c)), ACCENTED + COMBINING, PLAIN)
 
 
 def fold_text(value: str | None) -> str | None:
@@ -60,7 +62,7 @@ def fold_text(value: str | None) -> str | None:
     if value is None:
         return None
     lowered = value.lower()
-    return lowered.translate(str.maketrans(ACCENTED, PLAIN))
+    return lowered.translate(str.maketrans(ACCENTED, PLAIN, COMBINING))
 
 
 def folded_equals(c: Column | str, value: str) -> Column:

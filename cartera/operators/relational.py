@@ -57,8 +57,8 @@ def summary_col(name: str) -> Column:
 def union_all_header(header: Sequence[str], df: DataFrame) -> DataFrame:
     """A literal header row followed by ``df``'s rows, every column cast to text.
 
-    Union is by position and keeps duplicates.  An ``_order`` column (0 for
-    the header, 1 for data) lets a writer put the header first.
+    Union is by position and keeps duplicates.  The result is sorted so that the
+    header comes first, so use it for report-sized data.
     """
     if len(header) != len(df.columns):
         raise ValueError("header and data must have the same number of columns")
@@ -66,7 +66,7 @@ def union_all_header(header: Sequence[str], df: DataFrame) -> DataFrame:
     names = list(df.columns)
     head = spark.range(1).select(*[F.lit(h).alias(n) for h, n in zip(header, names)], F.lit(0).alias("_order"))
     body = df.select(*[F.col(n).cast("string").alias(n) for n in names], F.lit(1).alias("_order"))
-    return head.unionByName(body)
+    return head.unionByName(body).orderBy("_order").drop("_order")
 
 
 def side_by_side(spark, columns: dict[str, DataFrame]) -> DataFrame:

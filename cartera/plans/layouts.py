@@ -18,12 +18,16 @@ def store_loans_by_person(loans: DataFrame, table_name: str, path: str, n_bucket
     ``n_buckets`` defaults to the larger of the session's shuffle partition
     count and the number of input splits, so buckets stay about the size of an
     input split as the table grows, and a join with a table shuffled on
-    ``person_id`` into as many partitions matches bucket for bucket.
+    ``person_id`` into as many partitions matches bucket for bucket.  It never
+    exceeds the number of buckets that the session allows.  Adaptive execution
+    splits the write of a borrower with very many drawdowns over several tasks
+    and files of the bucket.
     """
     spark = loans.sparkSession
     n = n_buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), loans.rdd.getNumPartitions())
+    n = min(n, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     (
-        loans.repartition(n, "person_id")
+        loans.hint("rebalance", n, "person_id")
         .write.mode("errorifexists")
         .format("parquet")
         .option("path", path)

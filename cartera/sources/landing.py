@@ -35,9 +35,9 @@ from cartera.sources.schemas import DEFAULT_ENTITY_TYPE, FEEDS, ISSUERS, Field,
 NULL_MARKER = "\\N"
 
 # A decimal number: optional sign, digits and an optional fraction, with spaces around.
-DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?(\d++(\.\d*+)?|\.\d++) *\z"
 # A whole number: optional sign and digits, with spaces around.
-INTEGER_PATTERN = r"^ *[+-]?\d+ *$"
+INTEGER_PATTERN = r"^ *[+-]?\d++ *\z"
 # The business day in a delivered file's name: eight digits, yyyyMMdd, just before the extension.
 FILE_DAY_PATTERN = r"(\d{8})\.[^./]*$"
 # A drawdown dated this many days or more before its file's business day is a late delivery.
@@ -57,8 +57,9 @@ def split_fields(text: Column, separator: str) -> Column:
     """
     sep = "\\" + separator
     # Double a trailing unpaired backslash so it reads as an escaped backslash.
-    closed = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\\z", r"$1\\\\")
-    field = rf"((?:[^\\{sep}]|\\[\s\S])*){sep}"
+    closed = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\\z", r"$1\\\\")
+    # Possessive, so that the matcher keeps no state per character and fields may be of any length.
+    field = rf"([^\\{sep}]*+(?:\\[\s\S][^\\{sep}]*+)*+){sep}"
     return F.regexp_extract_all(F.concat(closed, F.lit(separator)), F.lit(field), 1)
 
 

@@ -43,10 +43,13 @@ def read_table(
 
 
 def table_glob(data_dir: str, name: str) -> str:
-    """Glob matching every Parquet file of table ``name`` in ``data_dir`` (a stream source)."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+    """Glob matching table ``name`` in ``data_dir`` and nothing else.
+
+    A stream source takes a single file only through a glob, hence the one-letter class.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def landing_glob(data_dir: str) -> str:
-    """Glob matching every landing-line Parquet file delivered to ``data_dir``."""
-    return f"{data_dir.rstrip('/')}/landing_lines*.parquet"
+    """Glob matching the landing lines delivered to ``data_dir``."""
+    return table_glob(data_dir, "landing_lines")

@@ -55,6 +55,11 @@ SNAPSHOTS = "_snapshots"
 COMPACT_EVERY = 50
 FLAG_KEYS, FLAG_MEASURES = ["person_id"], ["has_writeoff", "n_loans"]
 FEE_KEYS, FEE_MEASURES = ["month", "company_name"], ["total_fee"]
+# Types of all state columns, declared so that state without any row can be read.
+STATE_TYPES = {
+    "person_id": "long", "has_writeoff": "int", "n_loans": "long",
+    "month": "int", "company_name": "string", "total_fee": SUM_TYPE,
+}
 
 
 def _last_snapshot(spark: SparkSession, state_path: str, at_most: int | None = None) -> tuple[int, str] | None:
@@ -72,7 +77,8 @@ def _last_snapshot(spark: SparkSession, state_path: str, at_most: int | None = N
 def latest_rows(spark: SparkSession, state_path: str, keys: list[str], measures: list[str],
                 upto: int | None = None) -> DataFrame:
     """The latest (largest) measures of every key, from the newest snapshot and the batches after it."""
-    updates = spark.read.parquet(state_path)
+    columns = [f"{c} {STATE_TYPES[c]}" for c in (*keys, *measures)]
+    updates = spark.read.schema(", ".join([*columns, "batch_id int"])).parquet(state_path)
     parts = []
     snapshot = _last_snapshot(spark, state_path, at_most=upto)
     if snapshot:

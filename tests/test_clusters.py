@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from cartera.functions.text import fold_text
+from cartera.operators import components
 from cartera.operators.components import connected_components
 from cartera.plans.clusters import NAME_COLUMNS, person_clusters
 from cartera.sources.tables import read_table
@@ -74,3 +77,13 @@ def test_null_names_link_and_null_ids_are_skipped(spark):
     )
     got = {r["client_id"]: (r["cluster_id"], r["cluster_size"]) for r in person_clusters(df).collect()}
     assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1)}
+
+
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_long_chains_converge_in_any_order(spark, order):
+    ids = list(range(1, 300))
+    random.Random(5).shuffle(ids) if order == "random" else ids.reverse()
+    chain = [0, *ids]
+    links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(900, 900), (None, 3)], "a long, b long")
+    found = {r.id: r.label for r in components.link_components(links).collect()}
+    assert found == dict.fromkeys(range(300), 0) | {900: 900}

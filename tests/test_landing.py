@@ -301,3 +301,19 @@ def test_filtering_loaded_rows_never_decodes_other_feeds_strictly(spark):
     loaded = landing.load_loan_file(spark.createDataFrame(rows, LANDING_LINES))
     got = loaded.where(F.col("person_id") > 0).orderBy("line_no").select("group_code", "person_id").collect()
     assert [tuple(r) for r in got] == [("G1", 7), ("G�", 8)]
+
+
+@pytest.mark.parametrize("feed, separator, place", [("loans", ";", 0), ("clients", ",", 1), ("companies", ";", 2), ("issuers", ";", 1)])
+def test_fields_of_any_length_are_cut_not_fatal(spark, feed, separator, place):
+    # Made-up lines: a field of a million characters, and one of 100,000 escaped backslashes.
+    fields = ["1"] * 6
+    for long in ("x" * 1_000_000, "\\\\" * 100_000):
+        fields[place] = long
+        row = landing.load_feed(_lines(spark, feed, [separator.join(fields).encode()]), feed).first()
+        assert "truncated" in " ".join(row.issues)
+
+
+def test_number_followed_by_a_second_carriage_return_is_bad(spark):
+    # Made-up drawdown line with a doubled carriage return after the last number.
+    row = landing.load_feed(_lines(spark, "loans", [b"G0001;1;01/02/2021;10.00;;12\r\r"]), "loans").first()
+    assert row.writeoff_amount == 0 and "bad_number" in " ".join(row.issues)

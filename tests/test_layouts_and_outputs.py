@@ -129,3 +129,17 @@ def test_unescaped_export_form(spark, scratch):
     text = "".join(open(f, encoding="utf-8").read() for f in files)
     assert text.splitlines()[0] == '"Nombre","N"'
     assert sorted(text.splitlines()[1:]) == sorted(['"O"Neil","1"', 'NULL,"2"'])
+
+
+def test_bucket_count_keeps_to_the_limit_and_a_hot_borrower_spans_files(spark, scratch):
+    spark.conf.set("spark.sql.sources.bucketing.maxBuckets", 4)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        # Made-up drawdowns: nearly all belong to borrower 7.
+        loans = spark.range(0, 400_000, 1, 12).selectExpr("if(id % 100 = 0, id, 7) AS person_id", "uuid() AS group_code")
+        stored = layouts.store_loans_by_person(loans, "loans_by_hot_person", f"{scratch}/hot")
+        assert stored.count() == 400_000
+        assert stored.where("person_id = 7").select("_metadata.file_name").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartera.plans.cleaning import borrower_flags, client_status
 from cartera.plans.reports import top_companies_by_month
 from cartera.sources import landing
-from cartera.sources.tables import read_table
+from cartera.sources.tables import read_table, table_glob
 from cartera.streaming import ingest, state
 
 
@@ -136,3 +136,13 @@ def test_compacted_fee_state_equals_batch(spark, data_root, scratch):
     current = state.current_top_companies_by_month(spark, f"{scratch}/s")
     batch = top_companies_by_month(read_table(spark, f"{data_root}/odd", "loans"), companies)
     assert _same(current, batch)
+
+
+def test_state_of_an_empty_table_is_empty(spark, scratch):
+    loans = read_table(spark, os.environ["TEST_DATA_DIR"] + "/odd", "loans")
+    loans.limit(0).write.parquet(f"{scratch}/loans.parquet")
+    loans.limit(5).write.parquet(f"{scratch}/loans_backup.parquet")  # a neighbour that is not part of the table
+    source = state.loans_stream(spark, table_glob(scratch, "loans"))
+    state.start_borrower_flags(source, f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+    if os.path.exists(f"{scratch}/state"):
+        assert state.current_borrower_flags(spark, f"{scratch}/state").count() == 0
