@@ -238,7 +238,7 @@ def may_link(leaves: np.ndarray, points: list[np.ndarray], percent: int) -> np.n
 
 
 def _folded(point: np.ndarray, groups: int) -> np.ndarray:
-    return point if len(point) == groups else point.reshape(-1, groups).sum(0, dtype=point.dtype)
+    return point.reshape(-1, groups).sum(0, dtype=np.uint16)
 
 
 def true_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -290,7 +290,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             codes, sizes = shingle_sets(find_words(batch.column("text"), lower=True), width)
             node = pa.array(set_codes(codes, sizes).view(np.int64), mask=sizes == 0)
             groups = groups_of(sizes)
-            points = np.split(points_of(codes, sizes, groups), np.cumsum(groups)[:-1])
+            # With 4 to 8 shingles for each group, no count comes near 256, so a byte holds it.
+            points = np.split(points_of(codes, sizes, groups).astype("u1"), np.cumsum(groups)[:-1])
             point = pa.array([p.tobytes() if n else b"" for p, n in zip(points, sizes)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), node, point], ["doc_id", "n_shingles", "node", "point"])
 
@@ -348,7 +349,7 @@ def _close(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_runs(batches, "leaf"):
-            points = [np.frombuffer(p, "<u2") for p in table["point"].to_pylist()]
+            points = [np.frombuffer(p, "u1") for p in table["point"].to_pylist()]
             pairs, node = may_link(table["leaf"].to_numpy(), points, percent), table["node"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], ["a", "b"])
 
