@@ -9,7 +9,7 @@ from cartera.sources.folder import load_folder
 
 def test_files_of_both_charsets_and_separators(spark, scratch):
     files = {
-        "loans": "h\nG1;é;\\N;\n\na\;b;c\\\;\"q\" \r\r\n".encode(),
+        "loans": "h\nG1;é;\\N;\n\na\\;b;c\\\\;\"q\" \r\r\n".encode(),
         "clients": "h,h\r\n1,José’s,;\r\n".encode("cp1252"),
     }
     for feed, data in files.items():
