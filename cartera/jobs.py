@@ -259,50 +259,49 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = run_dir(spark, purpose)
+# A stream keeps its table and its progress in ``folder``.  Name the same shared folder again to go
+# on where the last run stopped; without one, a run starts afresh.
+
+
+def _stream_dirs(spark: SparkSession, purpose: str, folder: str | None) -> tuple[str, str]:
+    base = folder.rstrip("/") if folder else run_dir(spark, purpose)
     return f"{base}/table", f"{base}/_checkpoint"
 
 
-def loan_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_file_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest every delivered drawdown file as a stream and return the appended table."""
-    table, checkpoint = _stream_dirs(spark, "loan_file_stream")
+    table, checkpoint = _stream_dirs(spark, "loan_file_stream", folder)
     return ingest.ingest_available(spark, landing_glob(data_dir), "loans", table, checkpoint)
 
 
-def client_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_file_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest every delivered person-register file as a stream and return the appended table."""
-    table, checkpoint = _stream_dirs(spark, "client_file_stream")
+    table, checkpoint = _stream_dirs(spark, "client_file_stream", folder)
     return ingest.ingest_available(spark, landing_glob(data_dir), "clients", table, checkpoint)
 
 
-def borrower_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_flags_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-borrower flags maintained over the drawdown stream; returns the current flags."""
-    state_dir, checkpoint = _stream_dirs(spark, "borrower_flags_stream")
-    query = state.start_borrower_flags(state.loans_stream(spark, table_glob(data_dir, "loans")), state_dir, checkpoint)
-    query.awaitTermination()
-    return state.current_borrower_flags(spark, state_dir)
+    table, checkpoint = _stream_dirs(spark, "borrower_flags_stream", folder)
+    loans = state.loans_stream(spark, table_glob(data_dir, "loans"))
+    state.start_borrower_flags(loans, table, checkpoint).awaitTermination()
+    return state.current_borrower_flags(spark, table)
 
 
-def client_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Client statuses kept current over the drawdown stream; publishes and returns them."""
-    base = run_dir(spark, "client_status_stream")
-    state_dir, checkpoint = f"{base}/flags", f"{base}/_checkpoint"
-    query = state.start_borrower_flags(state.loans_stream(spark, table_glob(data_dir, "loans")), state_dir, checkpoint)
-    query.awaitTermination()
-    statuses = state.current_client_status(_t(spark, data_dir, "persons"), state.current_borrower_flags(spark, state_dir))
-    publish_table(statuses, f"{base}/statuses")
-    return spark.read.parquet(f"{base}/statuses")
+def client_status_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Client statuses published with every batch of the drawdown stream; returns the current ones."""
+    table, checkpoint = _stream_dirs(spark, "client_status_stream", folder)
+    loans = state.loans_stream(spark, table_glob(data_dir, "loans"))
+    state.start_client_status(loans, _t(spark, data_dir, "persons"), table, checkpoint).awaitTermination()
+    return state.current_client_status(spark, table)
 
 
-def top_companies_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_companies_by_month_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The monthly top-two fee ranking maintained over the drawdown stream."""
-    state_dir, checkpoint = _stream_dirs(spark, "top_companies_by_month_stream")
-    query = state.start_monthly_fees(
-        state.loans_stream(spark, table_glob(data_dir, "loans")), _t(spark, data_dir, "companies"), state_dir, checkpoint
-    )
-    query.awaitTermination()
-    return state.current_top_companies_by_month(spark, state_dir)
+    table, checkpoint = _stream_dirs(spark, "top_companies_by_month_stream", folder)
+    loans = state.loans_stream(spark, table_glob(data_dir, "loans"))
+    state.start_monthly_fees(loans, _t(spark, data_dir, "companies"), table, checkpoint).awaitTermination()
+    return state.current_top_companies_by_month(spark, table)
 
 
 # Export, layouts, build and clusters -----------------------------------------------------
@@ -325,9 +324,13 @@ def loan_person_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.store_loans_by_person(_t(spark, data_dir, "loans"), name, f"{base}/table")
 
 
-def portfolio_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, clean, enrich and publish the four portfolio tables from the delivered files."""
-    return build.build_portfolio(_parsed(spark, data_dir, "landing_lines"), run_dir(spark, "portfolio_build"))
+def portfolio_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load, clean, enrich and publish the four portfolio tables from the delivered files.
+
+    :func:`cartera.plans.build.built_table` reads them from ``target`` (default: a fresh folder).
+    """
+    lines = _parsed(spark, data_dir, "landing_lines")
+    return build.build_portfolio(lines, target or run_dir(spark, "portfolio_build"))
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,32 +8,39 @@ Steps, in dependency order:
    are parsed once) and publish ``clients``;
 4. clean the companies' tax IDs and publish ``companies``; publish ``issuers``.
 
-Every run is a full rebuild into a new output folder: rerunning the build,
-also after a stop partway, publishes the same four tables again in a fresh
-folder and never doubles rows; nothing already published is deleted.
+Every run is a full rebuild into a new folder under the target.  The folder is
+listed as the current copy once all four tables are complete, and
+:func:`built_table` reads the newest copy listed: a run that stops partway
+leaves readers on the copy before it, a rerun never doubles rows, and nothing
+already published is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.plans.cleaning import clean_companies, clean_loans, client_status
 from cartera.sources.landing import load_client_file, load_company_file, load_issuer_file, load_loan_file
-from cartera.sources.sinks import publish_table
+from cartera.sources.sinks import list_copy, newest_copy, publish_table
 
 BUILT_TABLES = ("drawdowns", "clients", "companies", "issuers")
 
 
-def build_portfolio(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Run the build over ``lines`` into the new folder ``out_dir``; one row per table with its row count."""
+def build_portfolio(lines: DataFrame, target: str) -> DataFrame:
+    """Run the build over ``lines`` and publish it under ``target``; one row per table with its row count."""
     spark = lines.sparkSession
-    out = out_dir.rstrip("/")
+    target = target.rstrip("/")
+    out = f"{target}/{uuid.uuid4().hex}"
     publish_table(clean_loans(load_loan_file(lines)), f"{out}/drawdowns")
     drawdowns = spark.read.parquet(f"{out}/drawdowns")
     publish_table(client_status(load_client_file(lines), drawdowns), f"{out}/clients")
     publish_table(clean_companies(load_company_file(lines)), f"{out}/companies")
     publish_table(load_issuer_file(lines), f"{out}/issuers")
+    list_copy(spark, target, time.time_ns(), out)
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
         for name in BUILT_TABLES
@@ -44,6 +51,14 @@ def build_portfolio(lines: DataFrame, out_dir: str) -> DataFrame:
     return result
 
 
+def built_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One of :data:`BUILT_TABLES` from the newest complete build under ``target``."""
+    copy = newest_copy(spark, target.rstrip("/"))
+    if copy is None:
+        raise FileNotFoundError(f"no complete build under {target}")
+    return spark.read.parquet(f"{copy}/{name}")
+
+
 PORTFOLIO_BUILD_SQL = """
 SELECT CASE feed WHEN 'loans' THEN 'drawdowns' WHEN 'clients' THEN 'clients'
                  WHEN 'companies' THEN 'companies' ELSE 'issuers' END AS table_name,

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.functions.dates import month_name, parse_dmy
@@ -39,7 +39,7 @@ from cartera.operators.grouping import (
     top_n_per_group,
 )
 from cartera.plans import duck
-from cartera.plans.cleaning import FEE_CUTOFF, borrower_flags, borrower_totals, fee_column, with_status
+from cartera.plans.cleaning import FEE_CUTOFF, borrower_flags, borrower_totals, fee_column, status_from_flags, with_status
 
 LOAN_COLUMNS = ["group_code", "person_id", "opened_raw", "amount", "writeoff_raw", "writeoff_amount"]
 PERSON_COLUMNS = ["client_id", "first_name", "middle_name", "paternal_surname", "maternal_surname", "city"]
@@ -292,15 +292,15 @@ def _cohort_ids(cohort: DataFrame) -> DataFrame:
 def distinct_borrowers(cohort: DataFrame, loans: DataFrame) -> DataFrame:
     """One row: distinct non-NULL IDs of ``cohort`` that have at least one drawdown.
 
-    A semi-join of distinct IDs against the distinct borrowers: the distinct
-    is partially aggregated map-side, so a borrower with a third of all
-    drawdowns reaches the join as one row per task, not as one huge
-    partition.
+    The drawdowns are first cut down to the cohort's, so only those are
+    counted, and a borrower's rows are merged map-side.
     """
+    return _of_cohort(cohort, loans).agg(F.countDistinct("person_id").alias("n_borrowers"))
+
+
+def _of_cohort(cohort: DataFrame, loans: DataFrame) -> DataFrame:
     ids = _cohort_ids(cohort)
-    borrowers = loans.select("person_id").distinct()
-    matched = ids.join(borrowers, ids["_id"] == borrowers["person_id"], "left_semi")
-    return matched.agg(F.count(F.lit(1)).alias("n_borrowers"))
+    return loans.join(ids, loans["person_id"] == ids["_id"], "left_semi")
 
 
 def surname_client_count(persons: DataFrame, surname: str = SURNAME) -> DataFrame:
@@ -321,16 +321,12 @@ def surname_writeoff_count(
 ) -> DataFrame:
     """Distinct people with ``surname`` having a drawdown written off by amount or by date.
 
-    Drawdowns are reduced per borrower and raw write-off text before the date
-    is parsed, so each text is parsed once per borrower, not once per drawdown.
+    Only the cohort's drawdowns are looked at, and their date texts parsed.
     """
-    per_text = loans.groupBy("person_id", "writeoff_raw").agg(F.max(written_off_by_amount()).alias("_amt"))
-    written_off = per_text.where(
-        F.col("_amt") | (F.coalesce(parse_dmy("writeoff_raw"), F.lit(default_date)) != F.lit(default_date))
-    )
-    return distinct_borrowers(surname_cohort(persons, surname), written_off).withColumnRenamed(
-        "n_borrowers", "n_written_off"
+    flags = _of_cohort(surname_cohort(persons, surname), loans).groupBy("person_id").agg(
+        F.max(written_off_by_amount_or_date(default=default_date)).alias("_wo")
     )
+    return flags.agg(F.count_if("_wo").alias("n_written_off"))
 
 
 def surname_funnel(
@@ -552,40 +548,52 @@ def portfolio_by_status(persons: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_statuses(companies: DataFrame) -> DataFrame:
+    """Company status spellings, numbered in folded order; ``_status`` is the same for equal folded ones."""
+    spellings = companies.select("company_status").distinct().withColumn("_folded", fold("company_status"))
+    folded = F.col("_folded").asc_nulls_first()
+    return spellings.select(
+        F.col("company_status").alias("_spelling"),
+        F.dense_rank().over(Window.orderBy(folded)).alias("_status"),
+        F.row_number().over(Window.orderBy(folded, F.col("company_status").asc_nulls_first())).alias("_no"),
+    )
+
+
 def status_matrix(persons: DataFrame, loans: DataFrame, companies: DataFrame) -> DataFrame:
     """Portfolio by company status and client status, numbered within client status.
 
     Inner joins throughout, so INACTIVO clients never appear.  Drawdowns are
-    reduced to one row per borrower and raw company code before any join; the
-    same summary yields the borrower's status flag.
+    reduced to one row per borrower and raw company code before any join, and
+    a borrower's rows share their write-off flag.  Status texts are few; they
+    are numbered on the company list, and rows carry numbers until the end.
     """
     per_pair = loans.groupBy("person_id", "group_code").agg(
         F.count("amount").alias("n"),
         F.sum("amount").alias("amt"),
         F.max(written_off_by_amount().cast("int")).alias("_wo"),
     )
-    flags = per_pair.groupBy("person_id").agg(F.max("_wo").alias("has_writeoff"))
-    people = with_status(persons.select("client_id"), flags).select(
-        F.col("client_id").cast("long").alias("_pid"), "client_id", "status"
-    )
-    comp = _company_keys(companies).select("_g", "company_status")
-    with_company = per_pair.join(comp, fold(per_pair["group_code"]) == comp["_g"], "inner")
-    joined = with_company.join(people, with_company["person_id"] == people["_pid"], "inner")
-    # One hash aggregation over the joined rows; distinct counts, sums and
-    # labels are then taken from its much smaller result.
-    pre = joined.groupBy(
-        fold("company_status").alias(folded_key("company_status")), "company_status", "status", "_g", "client_id"
-    ).agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
-    measures = pre.groupBy(folded_key("company_status"), "status").agg(
+    blocked = F.max("_wo").over(Window.partitionBy("person_id"))
+    pairs = per_pair.withColumn("status", status_from_flags(blocked, F.lit(True)))
+    people = _person_key(persons.select("client_id"))
+    statuses = _numbered_statuses(companies)
+    keys = _company_keys(companies).select("_g", "company_status")
+    comp = keys.join(statuses, keys["company_status"].eqNullSafe(statuses["_spelling"])).select("_g", "_status", "_no")
+    joined = pairs.join(people, pairs["person_id"] == people["_pid"]).join(comp, fold("group_code") == comp["_g"])
+    # One hash aggregation over the joined rows; distinct counts and sums are
+    # then taken from its much smaller result.
+    pre = joined.groupBy("_status", "status", "_g", "client_id").agg(
+        F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.min("_no").alias("_no")
+    )
+    measures = pre.groupBy("_status", "status").agg(
         F.countDistinct("_g").alias("n_companies"),
         F.countDistinct("client_id").alias("n_clients"),
         F.sum("n").cast("long").alias("n_loans"),
         F.sum("amt").cast(SUM_TYPE).alias("total_amount"),
+        F.min("_no").alias("_label"),
     )
-    labels = folded_labels(pre, "company_status", keys=["status"])
-    grouped = join_labels(measures, labels, "company_status", keys=["status"])
-    ranked = number_in_partition(grouped, ["status"], [F.col(folded_key("company_status")).asc_nulls_first()])
-    return ranked.select(
+    ranked = number_in_partition(measures, ["status"], [F.col("_status")])
+    labels = statuses.select(F.col("_no").alias("_label"), F.col("_spelling").alias("company_status"))
+    return ranked.join(labels, "_label").select(
         "company_status", "rank", "status", "n_companies", "n_clients", "n_loans", "total_amount"
     )
 

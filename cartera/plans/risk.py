@@ -1,21 +1,22 @@
 """Write-off risk score for new drawdowns, learned from past ones.
 
 The drawdowns are split in time: those opened before ``split_date`` train the
-model, later ones are scored.  The label is "written off by amount".  Each
-drawdown is described by
+model, later ones are scored.  Nothing that happened on or after the split is
+known to the model: a training drawdown counts as written off only if its
+write-off is dated before the split.  Each drawdown is described by
 
-* its company's write-off rate in the training period, smoothed towards the
-  overall rate (``prior_weight`` pseudo-drawdowns), by folded company code;
+* its company's write-off rate, by folded company code;
 * the log of its amount;
-* its borrower's history: drawdowns and write-offs of the same person in the
-  training period, leaving the drawdown itself out so a training row never
-  sees its own label.
-
-History and company rates are plain grouped aggregations joined back by key
--- no per-person window -- so a borrower or company holding a third of all
-drawdowns is pre-aggregated map-side and the joins are split by adaptive
-execution.  The model is Spark ML's logistic regression, trained on the
-cluster.
+* its borrower's drawdowns, write-offs and write-off rate.
+
+All of these look only at drawdowns opened and write-offs dated before both the
+split and the day on which the drawdown itself was opened.  Rates are smoothed
+towards the overall rate of that time (``prior_weight`` pseudo-drawdowns).
+
+Histories are running totals over the days of a company or borrower.  Rows are
+first added up per key and day, so one that holds a third of all drawdowns has
+no more rows than there are days.  The model is Spark ML's logistic regression,
+trained on the cluster.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartera.functions.dates import parse_dmy
@@ -35,6 +36,7 @@ from cartera.functions.predicates import written_off_by_amount
 from cartera.functions.text import fold
 from cartera.sources.workspace import shared_dir
 
+LOAN_COLUMNS = ["group_code", "person_id", "opened_date", "amount", "writeoff_amount"]
 FEATURES = ["company_rate", "log_amount", "prior_loans", "prior_writeoffs", "prior_rate"]
 
 
@@ -46,8 +48,9 @@ def _labelled(loans: DataFrame) -> DataFrame:
         "amount",
         "writeoff_amount",
         parse_dmy("opened_raw").alias("opened_date"),
-        written_off_by_amount().cast("double").alias("label"),
-    ).where(F.col("opened_date").isNotNull())
+        parse_dmy("writeoff_raw").alias("writeoff_date"),
+        written_off_by_amount().cast("int").alias("written_off"),
+    )
 
 
 def default_split_date(loans: DataFrame, train_share: float = 0.8) -> dt.date:
@@ -57,36 +60,51 @@ def default_split_date(loans: DataFrame, train_share: float = 0.8) -> dt.date:
     return dt.date(1970, 1, 1) + dt.timedelta(days=int(q))
 
 
+def _history(events: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per ``key`` and day, the drawdowns and write-offs of all earlier days."""
+    days = events.groupBy(key, "day").agg(F.sum("opened").alias("opened"), F.sum("lost").alias("lost"))
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        F.col(key).alias(f"{prefix}_key"),
+        F.col("day").alias(f"{prefix}_day"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("double").alias(f"{prefix}_{c}") for c in ("opened", "lost")],
+    )
+
+
 def risk_features(loans: DataFrame, split_date: dt.date, prior_weight: float = 20.0) -> DataFrame:
-    """Drawdowns with features, label and ``is_train`` (opened before ``split_date``)."""
-    rows = _labelled(loans).withColumn("is_train", F.col("opened_date") < F.lit(split_date))
-    train = rows.where("is_train")
-    overall = F.coalesce(train.agg(F.avg("label")).scalar(), F.lit(0.0))
-    by_company = train.groupBy("company_key").agg(
-        F.count(F.lit(1)).alias("c_n"), F.sum("label").alias("c_wo")
+    """Dated drawdowns with features, ``is_train`` (opened before ``split_date``) and, for those, ``label``."""
+    rows = _labelled(loans).where(F.col("opened_date").isNotNull()).withColumn("everyone", F.lit(0))
+    split = F.lit(split_date)
+    # A write-off dated before its own drawdown is taken to be of the same day.
+    lost_day = F.when(F.col("written_off") == 1, F.greatest("writeoff_date", "opened_date"))
+    lost_day = F.when(F.col("writeoff_date").isNotNull(), lost_day)
+    rows = rows.withColumn("lost_day", F.when(lost_day < split, lost_day))
+    keys = ["everyone", "company_key", "person_id"]
+    opened = rows.select(
+        *keys, F.col("opened_date").alias("day"), (F.col("opened_date") < split).cast("int").alias("opened"), F.lit(0).alias("lost")
     )
-    by_person = train.groupBy("person_id").agg(F.count(F.lit(1)).alias("p_n"), F.sum("label").alias("p_wo"))
-    joined = rows.join(by_company, "company_key", "left").join(by_person, "person_id", "left")
-    own = F.when(F.col("is_train"), F.lit(1.0)).otherwise(F.lit(0.0))
-    own_wo = F.when(F.col("is_train"), F.col("label")).otherwise(F.lit(0.0))
-    c_n = F.coalesce(F.col("c_n"), F.lit(0)) - own
-    c_wo = F.coalesce(F.col("c_wo"), F.lit(0.0)) - own_wo
-    p_n = F.coalesce(F.col("p_n"), F.lit(0)) - own
-    p_wo = F.coalesce(F.col("p_wo"), F.lit(0.0)) - own_wo
-    w = F.lit(prior_weight)
+    lost = rows.where(F.col("lost_day").isNotNull()).select(
+        *keys, F.col("lost_day").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("lost")
+    )
+    events, joined = opened.unionByName(lost), rows
+    for key, prefix in zip(keys, ("all", "company", "person")):
+        history = _history(events.where(F.col(key).isNotNull()), key, prefix)
+        same = (joined[key] == history[f"{prefix}_key"]) & (joined["opened_date"] == history[f"{prefix}_day"])
+        joined = joined.join(history, same, "left")
+    total = lambda name: F.coalesce(F.col(name), F.lit(0.0))
+    overall = total("all_lost") / F.greatest(total("all_opened"), F.lit(1.0))
+    rate = lambda prefix: (total(f"{prefix}_lost") + prior_weight * overall) / (total(f"{prefix}_opened") + prior_weight)
+    is_train = F.col("opened_date") < split
     return joined.select(
-        "group_code",
-        "person_id",
-        "opened_date",
-        "amount",
-        "writeoff_amount",
-        "label",
-        "is_train",
-        ((c_wo + w * overall) / (c_n + w)).alias("company_rate"),
+        *LOAN_COLUMNS,
+        "written_off",
+        F.when(is_train, F.col("lost_day").isNotNull().cast("double")).alias("label"),
+        is_train.alias("is_train"),
+        rate("company").alias("company_rate"),
         F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
-        p_n.cast("double").alias("prior_loans"),
-        p_wo.alias("prior_writeoffs"),
-        ((p_wo + w * overall) / (p_n + w)).alias("prior_rate"),
+        total("person_opened").alias("prior_loans"),
+        total("person_lost").alias("prior_writeoffs"),
+        rate("person").alias("prior_rate"),
     )
 
 
@@ -101,27 +119,24 @@ def _pipeline() -> Pipeline:
 
 
 def writeoff_risk_score(loans: DataFrame, split_date: dt.date | None = None) -> DataFrame:
-    """Scored drawdowns opened on or after ``split_date``: features, label and ``risk_score``."""
+    """Drawdowns opened on or after ``split_date`` with features, outcome and ``risk_score``.
+
+    Drawdowns without a valid opening date come too, with NULL features and score.
+    """
     split = split_date or default_split_date(loans)
     # Materialise the features once in the shared checkpoint folder: fitting
     # makes several passes, and none of them should redo the joins.
     shared_dir(loans.sparkSession)
     data = risk_features(loans, split).checkpoint()
     model = _pipeline().fit(data.where("is_train"))
-    scored = model.transform(data.where(~F.col("is_train")))
-    return scored.select(
-        "group_code",
-        "person_id",
-        "opened_date",
-        "amount",
-        "writeoff_amount",
-        F.col("label").cast("int").alias("written_off"),
-        *FEATURES,
-        vector_to_array("probability").getItem(1).alias("risk_score"),
+    scored = model.transform(data.where(~F.col("is_train"))).select(
+        *LOAN_COLUMNS, "written_off", *FEATURES, vector_to_array("probability").getItem(1).alias("risk_score")
     )
+    undated = _labelled(loans).where(F.col("opened_date").isNull()).select(*LOAN_COLUMNS, "written_off")
+    return scored.unionByName(undated, allowMissingColumns=True)
 
 
 def held_out_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``risk_score`` against the held-out labels."""
+    """Area under the ROC curve of ``risk_score`` against the held-out outcomes."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="written_off")
-    return evaluator.evaluate(scored.withColumn("written_off", F.col("written_off").cast("double")))
+    return evaluator.evaluate(scored.where("risk_score IS NOT NULL").withColumn("written_off", F.col("written_off").cast("double")))

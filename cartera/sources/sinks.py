@@ -5,13 +5,17 @@
   exists fails, so a rerun -- also after a stop partway -- publishes into a
   new folder and no copy ever holds doubled rows.  Retire old copies with the
   storage's own lifecycle rules.
+* :func:`list_copy` names a complete copy in a list beside the copies, and
+  :func:`newest_copy` finds the newest one listed.  A copy is listed last, so a
+  run that stops partway leaves readers on the copy before it.
 * :func:`export_csv` writes a report as a valid, fully quoted CSV file with a
   header and refuses to overwrite an existing export.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +24,26 @@ def publish_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def list_copy(spark: SparkSession, target: str, version: int, path: str) -> None:
+    """List the complete copy at ``path`` under ``target``; readers take the highest ``version``."""
+    row = spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"))
+    row.write.mode("append").parquet(f"{target}/_copies")
+
+
+def newest_copy(spark: SparkSession, target: str, before: int | None = None) -> str | None:
+    """The newest copy listed under ``target`` (of those with a version below ``before``), or None."""
+    try:
+        copies = spark.read.schema("version long, path string").parquet(f"{target}/_copies")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if before is not None:
+        copies = copies.where(F.col("version") < before)
+    newest = copies.agg(F.max(F.struct("version", "path")).alias("copy")).first()["copy"]
+    return newest["path"] if newest else None
+
+
 def export_csv(df: DataFrame, path: str, header: list[str] | None = None, single_file: bool = True) -> None:
     """Export ``df`` as CSV: header line, every field quoted, inner quotes doubled, LF endings.
 

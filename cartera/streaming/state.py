@@ -6,41 +6,36 @@ key (per borrower, or per month and company) in its state store, which is
 checkpointed with the query's progress.
 
 Each micro-batch emits the keys it changed (update mode) and ``foreachBatch``
-appends them, tagged with the batch id, to the state folder; nothing is ever
-deleted.  The current table is the latest row of every key across batches.
-Because the measures only grow (counts, flags, non-negative fees), the latest
-row is also the largest, which a plain hash aggregation finds -- and a batch
-replayed after a failure appends the very same rows again, which leaves every
-maximum unchanged, so replays cannot double count.
-
-The state folder is partitioned by batch id.  Every ``compact_every``
-batches the writer also stores a snapshot -- the latest row of every key up
-to that batch -- in a new folder under ``_snapshots`` (hidden from readers
-of the state folder) and then appends its location to a small manifest.
-Readers take the newest listed snapshot plus only the batch partitions after
-it (partition pruning), so reading the current table costs one row per key
-plus recent changes, however long the stream has run.  Old batches and
-snapshots stay where they are; retire them with the storage's own rules.
+appends them to a folder; nothing is ever deleted.  The current table is the
+latest row of every key.  Because the measures only grow (counts, flags,
+non-negative fees), the latest row is also the largest, which a plain hash
+aggregation finds -- and a batch replayed after a failure appends the very same
+rows again, which leaves every maximum unchanged, so replays cannot double count.
+
+Every ``compact_every`` batches the writer opens a new folder that starts with
+the latest row of every key, and lists it as the current one.  Batches append
+to the current folder and readers read it alone, so neither looks at older
+batches, however long the stream has run.  Older folders stay where they are;
+retire them with the storage's own rules.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartera.functions.predicates import written_off_by_amount
 from cartera.functions.money import SUM_TYPE
-from cartera.plans.cleaning import with_status
 from cartera.functions.dates import parse_dmy
 from cartera.functions.text import fold
-from cartera.plans.cleaning import fee_column
+from cartera.plans.cleaning import ACTIVE, BLOCKED, INACTIVE, fee_column
 from cartera.plans.reports import rank_monthly_fees
 from cartera.sources.schemas import LOANS
+from cartera.sources.sinks import list_copy, newest_copy, publish_table
 
 
 def loans_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,75 +46,59 @@ def loans_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-SNAPSHOTS = "_snapshots"
 COMPACT_EVERY = 50
 FLAG_KEYS, FLAG_MEASURES = ["person_id"], ["has_writeoff", "n_loans"]
 FEE_KEYS, FEE_MEASURES = ["month", "company_name"], ["total_fee"]
+STATUS_KEYS, STATUS_MEASURES = ["client_id"], ["level"]
 # Types of all state columns, declared so that state without any row can be read.
 STATE_TYPES = {
     "person_id": "long", "has_writeoff": "int", "n_loans": "long",
     "month": "int", "company_name": "string", "total_fee": SUM_TYPE,
+    "client_id": "int", "level": "int",
 }
+# A person's status only ever moves up in this order.
+STATUS_LEVELS = [INACTIVE, ACTIVE, BLOCKED]
 
 
-def _last_snapshot(spark: SparkSession, state_path: str, at_most: int | None = None) -> tuple[int, str] | None:
-    """The newest complete snapshot listed in the manifest, as ``(upto, path)``."""
-    try:
-        manifest = spark.read.parquet(f"{state_path}/{SNAPSHOTS}/manifest")
-    except AnalysisException:
-        return None
-    if at_most is not None:
-        manifest = manifest.where(F.col("upto") <= at_most)
-    row = manifest.orderBy(F.col("upto").desc(), F.col("path").desc()).limit(1).collect()
-    return (row[0]["upto"], row[0]["path"]) if row else None
+def current_folder(spark: SparkSession, state_path: str, before: int | None = None) -> str:
+    """The folder that holds the current rows; with ``before``, those that batch ``before`` adds to."""
+    return newest_copy(spark, state_path, before=before) or f"{state_path}/start"
 
 
 def latest_rows(spark: SparkSession, state_path: str, keys: list[str], measures: list[str],
-                upto: int | None = None) -> DataFrame:
-    """The latest (largest) measures of every key, from the newest snapshot and the batches after it."""
-    columns = [f"{c} {STATE_TYPES[c]}" for c in (*keys, *measures)]
-    updates = spark.read.schema(", ".join([*columns, "batch_id int"])).parquet(state_path)
-    parts = []
-    snapshot = _last_snapshot(spark, state_path, at_most=upto)
-    if snapshot:
-        done, path = snapshot
-        parts.append(spark.read.parquet(path).select(*keys, *measures))
-        updates = updates.where(F.col("batch_id") > done)
-    if upto is not None:
-        updates = updates.where(F.col("batch_id") <= upto)
-    parts.append(updates.select(*keys, *measures))
-    rows = reduce(DataFrame.unionByName, parts)
+                before: int | None = None) -> DataFrame:
+    """The latest (largest) measures of every key."""
+    columns = ", ".join(f"{c} {STATE_TYPES[c]}" for c in (*keys, *measures))
+    rows = spark.read.schema(columns).parquet(current_folder(spark, state_path, before))
     return rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
 def compact_state(spark: SparkSession, state_path: str, keys: list[str], measures: list[str], upto: int) -> str:
-    """Store the latest row of every key up to batch ``upto`` as a new snapshot; return its folder.
+    """Open a new folder with the latest row of every key up to batch ``upto``; return it.
 
-    The snapshot is written to a fresh folder and listed in the manifest only
-    once complete, so a failure partway leaves the manifest as it was.
+    It is listed only once complete, so a failure partway leaves the current folder as it was.
     """
-    path = f"{state_path}/{SNAPSHOTS}/upto-{upto}-{uuid.uuid4().hex}"
-    latest_rows(spark, state_path, keys, measures, upto=upto).write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(upto, path)], "upto long, path string").write.mode("append").parquet(
-        f"{state_path}/{SNAPSHOTS}/manifest"
-    )
+    path = f"{state_path}/after-{upto}-{uuid.uuid4().hex}"
+    publish_table(latest_rows(spark, state_path, keys, measures, before=upto), path)
+    list_copy(spark, state_path, upto, path)
     return path
 
 
-def _batch_writer(state_path: str, keys: list[str], measures: list[str], compact_every: int):
+def _start(aggregated: DataFrame, state_path: str, checkpoint_path: str, name: str,
+           available_now: bool, keys: list[str], measures: list[str], compact_every: int,
+           changes: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
+    """Start appending the keys that each batch changed; ``changes`` turns a batch's rows into those to store."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(state_path)
+        rows = changes(batch, batch_id) if changes else batch
+        spark = batch.sparkSession
+        rows.write.mode("append").parquet(current_folder(spark, state_path, before=batch_id))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_state(batch.sparkSession, state_path, keys, measures, batch_id)
+            compact_state(spark, state_path, keys, measures, batch_id)
 
-    return write
-
-
-def _start(aggregated: DataFrame, state_path: str, checkpoint_path: str, name: str,
-           available_now: bool, keys: list[str], measures: list[str], compact_every: int) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(state_path, keys, measures, compact_every))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
         .queryName(name)
     )
@@ -127,16 +106,19 @@ def _start(aggregated: DataFrame, state_path: str, checkpoint_path: str, name: s
     return writer.start()
 
 
+def _flags(loans: DataFrame) -> DataFrame:
+    return loans.groupBy("person_id").agg(
+        F.max(written_off_by_amount().cast("int")).alias("has_writeoff"),
+        F.count(F.lit(1)).alias("n_loans"),
+    )
+
+
 def start_borrower_flags(
     loans: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain per-borrower drawdown counts and write-off flags over a drawdown stream."""
-    aggregated = loans.groupBy("person_id").agg(
-        F.max(written_off_by_amount().cast("int")).alias("has_writeoff"),
-        F.count(F.lit(1)).alias("n_loans"),
-    )
-    return _start(aggregated, state_path, checkpoint_path, "borrower_flags", available_now,
+    return _start(_flags(loans), state_path, checkpoint_path, "borrower_flags", available_now,
                   FLAG_KEYS, FLAG_MEASURES, compact_every)
 
 
@@ -148,10 +130,29 @@ def current_borrower_flags(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
-def current_client_status(persons: DataFrame, flags: DataFrame) -> DataFrame:
-    """One row per distinct non-NULL person ID with its current status."""
+def start_client_status(
+    loans: DataFrame, persons: DataFrame, state_path: str, checkpoint_path: str, available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Publish each registered person's status as drawdowns arrive.
+
+    The first batch publishes every person ID, later ones only the borrowers that they changed.
+    """
     ids = persons.select("client_id").where(F.col("client_id").isNotNull()).distinct()
-    return with_status(ids, flags).select("client_id", "status")
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        joined = ids.join(batch, F.col("client_id").cast("long") == F.col("person_id"), "inner" if batch_id else "left")
+        return joined.select("client_id", F.coalesce(F.col("has_writeoff") + 1, F.lit(0)).alias("level"))
+
+    return _start(_flags(loans), state_path, checkpoint_path, "client_status", available_now,
+                  STATUS_KEYS, STATUS_MEASURES, compact_every, changes)
+
+
+def current_client_status(spark: SparkSession, state_path: str) -> DataFrame:
+    """One row per distinct non-NULL person ID with its current status, from :func:`start_client_status`."""
+    names = F.array(*[F.lit(name) for name in STATUS_LEVELS])
+    latest = latest_rows(spark, state_path, STATUS_KEYS, STATUS_MEASURES)
+    return latest.select("client_id", F.element_at(names, F.col("level") + 1).alias("status"))
 
 
 def start_monthly_fees(

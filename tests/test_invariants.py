@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cartera import jobs
@@ -70,3 +72,14 @@ def test_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, data_root, na
 def test_top_n_uses_window_group_limit(spark, data_root):
     df = jobs.top_companies_by_month(spark, f"{data_root}/sf0.001")
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_status_and_surname_reports_read_drawdowns_once_and_cut_them_down_first(spark, sf001):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    scans = lambda text: len(re.findall(r"Relation \[group_code#\d+,person_id#", text))
+    assert scans(plan(jobs.status_matrix(spark, sf001))) == 1
+    for report in (jobs.surname_borrower_count, jobs.surname_writeoff_count, jobs.surname_either_borrowers):
+        text = plan(report(spark, sf001))
+        assert scans(text) == 1
+        drawdowns = text[text.index("LeftSemi") :].split("Relation")[0]
+        assert "Aggregate" not in drawdowns, "only the surname's drawdowns are aggregated"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import os
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartera.functions.dates import parse_dmy
 from cartera.plans import build, export, layouts, lookup, reports, risk
 from cartera.plans.cleaning import borrower_totals
 from cartera.sources.tables import read_table
@@ -85,21 +89,35 @@ def test_build_is_repeatable(spark, data_root, scratch):
     again = {r["table_name"]: r["n_rows"] for r in build.build_portfolio(lines, f"{scratch}/two").collect()}
     assert first == again
     for name in build.BUILT_TABLES:
-        assert _same(spark.read.parquet(f"{scratch}/one/{name}"), spark.read.parquet(f"{scratch}/two/{name}"))
+        assert _same(build.built_table(spark, f"{scratch}/one", name), build.built_table(spark, f"{scratch}/two", name))
     assert set(first) == set(build.BUILT_TABLES)
     counts = lines.where("line_no != 1").groupBy("feed").count().collect()
     by_feed = {r["feed"]: r["count"] for r in counts}
     assert first["drawdowns"] == by_feed["loans"] and first["clients"] == by_feed["clients"]
-    clients = spark.read.parquet(f"{scratch}/one/clients")
+    clients = build.built_table(spark, f"{scratch}/one", "clients")
     assert {"status", "issues", "file_name"} <= set(clients.columns)
-    assert "fee" in spark.read.parquet(f"{scratch}/one/drawdowns").columns
-    assert "tax_id" in spark.read.parquet(f"{scratch}/one/companies").columns
-    try:
-        build.build_portfolio(lines, f"{scratch}/one")
-        replaced = True
-    except Exception:
-        replaced = False
-    assert not replaced, "a published table must never be replaced"
+    assert "fee" in build.built_table(spark, f"{scratch}/one", "drawdowns").columns
+    assert "tax_id" in build.built_table(spark, f"{scratch}/one", "companies").columns
+
+
+def test_readers_keep_the_last_complete_build(spark, data_root, scratch, monkeypatch):
+    lines = read_table(spark, f"{data_root}/odd", "landing_lines")
+    with pytest.raises(FileNotFoundError):
+        build.built_table(spark, scratch, "clients")
+    build.build_portfolio(lines, scratch)
+    before = build.built_table(spark, scratch, "clients").inputFiles()
+
+    def stop(_):
+        raise InterruptedError("stopped before the last tables")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(build, "load_company_file", stop)
+        with pytest.raises(InterruptedError):
+            build.build_portfolio(lines, scratch)
+    assert build.built_table(spark, scratch, "clients").inputFiles() == before
+    build.build_portfolio(lines, scratch)
+    assert build.built_table(spark, scratch, "clients").inputFiles() != before
+    assert all(os.path.exists(urlparse(f).path) for f in before), "a published table must never be replaced"
 
 
 def test_risk_score_beats_chance_on_held_out_drawdowns(spark, data_root):
@@ -109,6 +127,25 @@ def test_risk_score_beats_chance_on_held_out_drawdowns(spark, data_root):
     assert scored.where(F.col("opened_date") < F.lit(split)).count() == 0
     assert scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
     assert risk.held_out_auc(scored) > 0.6
+    undated = scored.where("opened_date IS NULL")
+    assert undated.count() == loans.where(parse_dmy("opened_raw").isNull()).count() > 0
+    assert undated.where("risk_score IS NOT NULL").count() == 0
+
+
+def test_risk_features_know_nothing_of_later_days(spark):
+    split = dt.date(2020, 6, 1)
+    # Made-up drawdowns: company, person, opened, amount, written off on, written-off amount.
+    past = [
+        ("A", 1, "01/01/2020", 100, "01/02/2020", 50), ("A", 1, "01/03/2020", 100, None, None),
+        ("A", 2, "01/04/2020", 100, "01/07/2020", 70), ("B", 1, "01/05/2020", 100, "01/05/2019", 10),
+    ]
+    later = [("A", 1, "01/06/2020", 100, "02/06/2020", 100), ("B", 2, "05/06/2020", 100, None, None)]
+    types = "group_code string, person_id long, opened_raw string, amount int, writeoff_raw string, writeoff_amount int"
+    features = lambda rows: risk.risk_features(spark.createDataFrame(rows, types), split).where("is_train").orderBy("opened_date")
+    known = features(past + later).drop("written_off", "writeoff_amount").collect()
+    changed = [r if r[1] != 2 else (*r[:4], None, None) for r in past]
+    assert known == features(changed).drop("written_off", "writeoff_amount").collect()
+    assert [(r["label"], r["prior_loans"], r["prior_writeoffs"]) for r in known] == [(1, 0, 0), (0, 1, 1), (0, 0, 0), (1, 2, 1)]
 
 
 def test_top_companies_with_larger_n_nests(spark, data_root):

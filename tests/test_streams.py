@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cartera import jobs
 from cartera.plans.cleaning import borrower_flags, client_status
 from cartera.plans.reports import top_companies_by_month
 from cartera.sources import landing
@@ -75,13 +75,15 @@ def test_borrower_flags_stream_with_restart_equals_batch(spark, data_root, scrat
 
 
 def test_client_status_stream_equals_batch(spark, data_root, scratch):
-    folder, pieces = _split_loans(data_root, scratch, parts=2)
+    folder, pieces = _split_loans(data_root, scratch, parts=3)
+    persons = read_table(spark, f"{data_root}/odd", "persons")
     for i, piece in enumerate(pieces):
         _deliver(piece, folder, f"loans-{i}.parquet")
-    q = state.start_borrower_flags(state.loans_stream(spark, folder), f"{scratch}/state", f"{scratch}/ck")
-    q.awaitTermination()
-    persons = read_table(spark, f"{data_root}/odd", "persons")
-    current = state.current_client_status(persons, state.current_borrower_flags(spark, f"{scratch}/state"))
+        loans = state.loans_stream(spark, folder)
+        state.start_client_status(
+            loans, persons, f"{scratch}/state", f"{scratch}/ck", compact_every=2
+        ).awaitTermination()
+    current = state.current_client_status(spark, f"{scratch}/state")
     batch = (
         client_status(persons, read_table(spark, f"{data_root}/odd", "loans"))
         .where(F.col("client_id").isNotNull())
@@ -113,12 +115,11 @@ def test_compacted_state_equals_batch_and_prunes_old_batches(spark, data_root, s
             state.loans_stream(spark, folder, max_files_per_trigger=1), state_dir, checkpoint, compact_every=2
         )
         q.awaitTermination()
-    manifest = spark.read.parquet(f"{state_dir}/{state.SNAPSHOTS}/manifest").collect()
-    assert [r["upto"] for r in manifest] == [1]
+    assert [r["version"] for r in spark.read.parquet(f"{state_dir}/_copies").collect()] == [1]
     current = state.current_borrower_flags(spark, state_dir)
     assert _same(current, borrower_flags(read_table(spark, f"{data_root}/odd", "loans")))
-    plan = current._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+ > 1\)", plan), plan
+    files = current.inputFiles()
+    assert files and all("/after-1-" in f for f in files), "only the newest folder is read"
 
 
 def test_compacted_fee_state_equals_batch(spark, data_root, scratch):
@@ -131,8 +132,7 @@ def test_compacted_fee_state_equals_batch(spark, data_root, scratch):
             compact_every=1,
         )
         q.awaitTermination()
-    manifest = spark.read.parquet(f"{scratch}/s/{state.SNAPSHOTS}/manifest").collect()
-    assert sorted(r["upto"] for r in manifest) == [0, 1, 2]
+    assert sorted(r["version"] for r in spark.read.parquet(f"{scratch}/s/_copies").collect()) == [0, 1, 2]
     current = state.current_top_companies_by_month(spark, f"{scratch}/s")
     batch = top_companies_by_month(read_table(spark, f"{data_root}/odd", "loans"), companies)
     assert _same(current, batch)
@@ -146,3 +146,30 @@ def test_state_of_an_empty_table_is_empty(spark, scratch):
     state.start_borrower_flags(source, f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
     if os.path.exists(f"{scratch}/state"):
         assert state.current_borrower_flags(spark, f"{scratch}/state").count() == 0
+
+
+def test_stream_job_goes_on_in_a_named_folder(spark, data_root, scratch):
+    loans = read_table(spark, f"{data_root}/odd", "loans")
+    read_table(spark, f"{data_root}/odd", "persons").write.parquet(f"{scratch}/persons.parquet")
+    loans.write.parquet(f"{scratch}/loans.parquet")
+    first = jobs.client_status_stream(spark, scratch, f"{scratch}/run").collect()
+    files = spark.read.parquet(f"{scratch}/run/table/start").inputFiles()
+    again = jobs.client_status_stream(spark, scratch, f"{scratch}/run")
+    assert sorted(map(str, again.collect())) == sorted(map(str, first))
+    assert spark.read.parquet(f"{scratch}/run/table/start").inputFiles() == files, "nothing was read twice"
+
+
+def test_replayed_batch_changes_nothing(spark, data_root, scratch):
+    folder, pieces = _split_loans(data_root, scratch, parts=2)
+    for i, piece in enumerate(pieces):
+        _deliver(piece, folder, f"loans-{i}.parquet")
+        source = state.loans_stream(spark, folder)
+        state.start_borrower_flags(source, f"{scratch}/state", f"{scratch}/ck", compact_every=2).awaitTermination()
+    # As after a stop between storing the batch and recording its end.
+    os.rename(f"{scratch}/ck/commits/1", f"{scratch}/commit-1")
+    os.rename(f"{scratch}/ck/commits/.1.crc", f"{scratch}/commit-1.crc")
+    source = state.loans_stream(spark, folder)
+    state.start_borrower_flags(source, f"{scratch}/state", f"{scratch}/ck", compact_every=2).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/state/_copies").count() == 2
+    current = state.current_borrower_flags(spark, f"{scratch}/state")
+    assert _same(current, borrower_flags(read_table(spark, f"{data_root}/odd", "loans")))
