@@ -4,7 +4,8 @@
    hold main text (scripts, menus, forms, adverts, comments and the like, by tag or by class)
    leave empty lines.
 2. A line's weight is the length of its text outside links.  Weights are summed over sliding
-   windows of :data:`WINDOW` lines.
+   windows of :data:`WINDOW` lines.  Where a page marks at least half of its text as an article
+   or as main, the other lines are left out, and all marked text has weight.
 3. Text surges where the sum rises from zero and dives where it falls back to it.  Between a
    surge and the next dive all lines are kept if the stretch's largest sum is at least
    :data:`MIN_SHARE` of the page's largest, so short paragraphs inside an article stay while
@@ -32,7 +33,7 @@ MIN_SHARE = 0.2
 #: Elements whose content is raw text up to their end tag.
 RAW = frozenset("script style textarea title noscript template iframe svg xmp".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("head nav footer aside form button select dialog menu figure object video audio canvas".split())
+ASIDE = frozenset("head nav footer aside form button select dialog menu object video audio canvas".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others end the line.
@@ -42,38 +43,48 @@ INLINE = frozenset(
 )
 #: Words of class, id and role attributes that mark elements beside the main text.
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-    "disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
-    "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
+    "contentinfo cookie cookies consent disclaimer footer login masthead menu modal nav navbar navigation newsletter "
+    "notice notices pagination popup promo related replies search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
+#: First words of names that describe what is around an element, such as ``with-sidebar``.
+LAYOUT_WORDS = frozenset("has with no without".split())
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def _is_aside(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in ASIDE or tag == "header" and not inside:
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in ASIDE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(w in ASIDE_WORDS for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
+    names = [name for m in _NAMES.finditer(attributes) for name in m[1].strip("\"'").split()]
+    words = [re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in names]
+    words = {w.lower() for name in words if name and name[0].lower() not in LAYOUT_WORDS for w in name}
+    if tag == "article":
+        return "comment" in words
+    return bool(words & ASIDE_WORDS) or "header" in words and not in_article and not words & {"article", "entry", "post"}
 
 
-def page_lines(html: str) -> tuple[list[str], list[int]]:
-    """Lines of a page and their text lengths outside links."""
-    lines, weights = [], []
+def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
+    """Lines of a page, their weights, and whether they are in an article or main element."""
+    lines, weights, marked = [], [], []
     text: list[str] = []
     weight, links, skipped, depth, at = 0, 0, "", 0, 0
-    inside: set[str] = set()
+    articles = 0
     position, end = 0, len(html)
     lowered = ""
 
     def close_line() -> None:
         nonlocal weight
         line = " ".join(unescape("".join(text)).split())
-        lines.append(line)
-        weights.append(min(weight, len(line)))
+        if line or not articles:
+            lines.append(line)
+            weights.append(min(weight, len(line)))
+            marked.append(articles > 0)
         text.clear()
         weight = 0
 
@@ -82,7 +93,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
         at = found.start() if found else end
         if at > position and not skipped:
             text.append(html[position:at])
-            weight += 0 if links else at - position
+            weight += 0 if links and not articles else at - position
         if not found:
             break
         position = found.end()
@@ -104,22 +115,25 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
             continue
         if tag == "a":
             links = 0 if closing else 1
-        if tag in ("article", "main"):
-            (inside.discard if closing else inside.add)(tag)
-        if not closing and tag not in VOID and _is_aside(tag, found[3], inside):
+        if not closing and tag not in VOID and _is_aside(tag, found[3], articles > 0):
             close_line()
             skipped, depth = tag, 1
+        elif tag in ("article", "main"):
+            close_line()
+            articles = max(0, articles - 1) if closing else articles + 1
         elif tag == "br":
             text.append(" ")
         elif tag not in INLINE:
             close_line()
     close_line()
-    return lines, weights
+    return lines, weights, marked
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks joined by an empty line; empty if it has none."""
-    lines, weights = page_lines(html or "")
+    lines, weights, marked = page_lines(html or "")
+    if 2 * sum(w for w, m in zip(weights, marked) if m) >= max(1, sum(weights)):
+        lines, weights = zip(*((line, w) for line, w, m in zip(lines, weights, marked) if m))
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(lines)]
     text = np.concatenate([[False], sums > 0, [False]])
     surges, dives = np.flatnonzero(~text[:-1] & text[1:]), np.flatnonzero(text[:-1] & ~text[1:])
