@@ -78,7 +78,9 @@ def risk_features(loans: DataFrame, split_date: dt.date, prior_weight: float = 2
     # A write-off dated before its own drawdown is taken to be of the same day.
     lost_day = F.when(F.col("written_off") == 1, F.greatest("writeoff_date", "opened_date"))
     lost_day = F.when(F.col("writeoff_date").isNotNull(), lost_day)
-    rows = rows.withColumn("lost_day", F.when(lost_day < split, lost_day))
+    # Every history reads the rows again; the texts of their dates are parsed once.
+    shared_dir(loans.sparkSession)
+    rows = rows.withColumn("lost_day", F.when(lost_day < split, lost_day)).checkpoint()
     keys = ["everyone", "company_key", "person_id"]
     opened = rows.select(
         *keys, F.col("opened_date").alias("day"), (F.col("opened_date") < split).cast("int").alias("opened"), F.lit(0).alias("lost")
@@ -126,7 +128,6 @@ def writeoff_risk_score(loans: DataFrame, split_date: dt.date | None = None) ->
     split = split_date or default_split_date(loans)
     # Materialise the features once in the shared checkpoint folder: fitting
     # makes several passes, and none of them should redo the joins.
-    shared_dir(loans.sparkSession)
     data = risk_features(loans, split).checkpoint()
     model = _pipeline().fit(data.where("is_train"))
     scored = model.transform(data.where(~F.col("is_train"))).select(
