@@ -173,3 +173,15 @@ def test_replayed_batch_changes_nothing(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/state/_copies").count() == 2
     current = state.current_borrower_flags(spark, f"{scratch}/state")
     assert _same(current, borrower_flags(read_table(spark, f"{data_root}/odd", "loans")))
+
+
+def test_stream_jobs_accept_an_empty_table(spark, data_root, scratch):
+    for name in ("persons", "companies", "loans"):
+        table = read_table(spark, f"{data_root}/odd", name)
+        (table.limit(0) if name == "loans" else table).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.borrower_flags_stream(spark, scratch).count() == 0
+    assert jobs.top_companies_by_month_stream(spark, scratch).count() == 0
+    statuses = jobs.client_status_stream(spark, scratch)
+    persons = read_table(spark, scratch, "persons").where("client_id IS NOT NULL")
+    assert statuses.count() == persons.select("client_id").distinct().count()
+    assert [r["status"] for r in statuses.select("status").distinct().collect()] == ["INACTIVO"]
