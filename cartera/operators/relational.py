@@ -1,16 +1,14 @@
 """Table-change and set operators, as pure DataFrame functions.
 
-The portfolio is rebuilt rather than mutated: adding a column, recomputing a
-column or setting a column from a per-key summary each returns a new
-DataFrame with the same rows.  These are the building blocks the cleaning
-steps are made of.
+The portfolio is rebuilt rather than mutated: adding a column returns a new
+DataFrame with the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,35 +23,6 @@ def add_default_column(df: DataFrame, name: str, dtype: T.DataType | str, defaul
     return df.withColumn(name, F.lit(default).cast(dtype))
 
 
-def update_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Recompute column ``name`` in every row, keeping its declared type."""
-    dtype = dict(df.dtypes)[name]
-    return df.withColumn(name, expr.cast(dtype))
-
-
-def update_from_join(
-    df: DataFrame, summary: DataFrame, on: Sequence[tuple[str, str]], name: str, expr: Column
-) -> DataFrame:
-    """Set ``name`` from a per-key summary; unmatched rows see NULL summary columns.
-
-    ``summary`` must hold at most one row per key (it is an aggregate), so the
-    left join keeps the row count.  ``on`` pairs a column of ``df`` with one of
-    ``summary``.  Summary columns are dropped afterwards.
-    """
-    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
-    cond = None
-    for left, right in on:
-        term = df[left] == renamed[f"_s_{right}"]
-        cond = term if cond is None else cond & term
-    joined = df.join(renamed, cond, "left")
-    return joined.select(*[df[c] for c in df.columns if c != name], expr.alias(name))
-
-
-def summary_col(name: str) -> Column:
-    """A summary column inside the ``expr`` of :func:`update_from_join`."""
-    return F.col(f"_s_{name}")
-
-
 def union_all_header(header: Sequence[str], df: DataFrame) -> DataFrame:
     """A literal header row followed by ``df``'s rows, every column cast to text.
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from cartera.functions.dates import parse_dmy
 from cartera.functions.money import AMOUNT_TYPE, SUM_TYPE
 from cartera.functions.predicates import NO_WRITEOFF_DATE, written_off_by_amount
+from cartera.operators.relational import add_default_column
 from cartera.plans import duck
 from cartera.sources.schemas import DEFAULT_ENTITY_TYPE
 
@@ -68,18 +69,9 @@ def clean_loans(
     fee_after: Decimal = FEE_AFTER,
     default_writeoff_date: dt.date = NO_WRITEOFF_DATE,
 ) -> DataFrame:
-    """Add ``opened_date``, ``writeoff_date`` and ``fee`` to every drawdown.
-
-    The same as :func:`clean_opened_date`, :func:`clean_writeoff_date` and
-    :func:`assign_fee` in turn, written as one projection.
-    """
-    opened = parse_dmy("opened_raw")
-    return loans.select(
-        "*",
-        opened.alias("opened_date"),
-        F.coalesce(parse_dmy("writeoff_raw"), F.lit(default_writeoff_date)).alias("writeoff_date"),
-        fee_column(opened, cutoff, fee_before, fee_after).alias("fee"),
-    )
+    """Add ``opened_date``, ``writeoff_date`` and ``fee`` to every drawdown."""
+    dated = clean_writeoff_date(clean_opened_date(loans), default_writeoff_date)
+    return assign_fee(dated, cutoff, fee_before, fee_after)
 
 
 def clean_companies(companies: DataFrame) -> DataFrame:
@@ -89,7 +81,7 @@ def clean_companies(companies: DataFrame) -> DataFrame:
 
 def prepare_issuers(issuers: DataFrame, entity_type: str = DEFAULT_ENTITY_TYPE) -> DataFrame:
     """Add ``entity_type`` with the default value on every row."""
-    return issuers.select("*", F.lit(entity_type).cast("string").alias("entity_type"))
+    return add_default_column(issuers, "entity_type", "string", entity_type)
 
 
 def borrower_flags(loans: DataFrame) -> DataFrame:
