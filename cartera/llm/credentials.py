@@ -9,8 +9,10 @@ characters go through a test battery over the alphabet of the encoding that they
 * serial correlation: does a character say anything about the next?
 
 A string is reported if it is consistent with chance in all three tests, and if ordinary writing
-of that length would hardly repeat so few characters and keep to the alphabet.  The chance of the latter is the
-string's p-value, so short strings need to look far less like writing than long ones, and the
+would hardly produce it.  Writing is a chain of characters: digits seldom stand among letters, case
+seldom changes, and some letter pairs are far more frequent than others.  How much likelier random
+characters are to give the string than this chain bounds its p-value.  Every character adds
+evidence, so even the shortest keys stand out among thousands of other strings, and the
 Benjamini-Hochberg procedure over the strings of a text bounds the share of false reports.
 
 Texts are independent, so this is one pass without a shuffle.
@@ -19,7 +21,7 @@ Texts are independent, so this is one pass without a shuffle.
 from __future__ import annotations
 
 import re
-from math import erfc, sqrt
+from math import erfc, exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ ASSIGN_MIN, ACCESS_MIN, HEX_MIN, MIN_RANDOM = 8, 16, 32, 20
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(rf"[0-9a-f]{{{HEX_MIN},}}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_VALUE = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM},}}=*")
 _NAMES = ("passw", "secret", "token", "api")
 _IN_LONG = np.zeros(256, bool)
 _IN_LONG[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
@@ -47,18 +50,46 @@ ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 #: Percentages of the letters a to z in English.
 LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8,
            0.98, 2.4, 0.15, 2.0, 0.074)
-_P = np.array(LETTERS) / sum(LETTERS)
+#: Bits of surprise at the letters a to z after each letter, a to z, in the words and names of Python's standard library.
+LETTER_PAIRS = """
+95449759496344959343668779 38673999439388469457399949 39683893594489289573599989 48751779399487489546499869
+48446679899353857333867479 39874489299498399355498979 58882954399564689436479998 29982999398778399574699999
+66455559898442369533969796 59691999797999379959399999 58771869399495769637684979 47852299399498479845499959
+35981999499658339957599989 39433639597686379943569989 75448769696542549354465899 29772897599399349363589959
+89889999999695988669199999 38662859497754389444578969 59591885497788559842598969 39672793399678479455498959
+65673669599343749243999999 19991999499988699999999999 39864893299685499358998999 58284798499669839861999869
+86674788499554629632875999 49981997399667479889999979
+""".split()
+#: Chance of a small letter, a capital, a digit and a sign after each of these in names, paths and numbered words.
+CLASS_CHANGES = ((0.75, 0.09, 0.06, 0.10), (0.40, 0.45, 0.06, 0.09), (0.15, 0.12, 0.55, 0.18), (0.50, 0.25, 0.20, 0.05))
 #: Least chance, in each test, of a string that counts as random.
 CHANCE = 0.001
 #: Bound on the share of false reports.
 FALSE_SHARE = 0.01
 
 
+def _writing() -> np.ndarray:
+    """Logarithm of the chance of each ASCII character after each other one in writing."""
+    kinds = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/-_")
+    pairs = 0.5 ** np.array([[int(bits) for bits in row] for row in LETTER_PAIRS])
+    pairs /= pairs.sum(1, keepdims=True)
+    chances = np.ones((128, 128))
+    for i, before in enumerate(kinds):
+        for j, after in enumerate(kinds):
+            within = np.array(LETTERS) / sum(LETTERS) if j < 2 else np.full(len(after), 1 / len(after))
+            chances[np.ix_(list(before.encode()), list(after.encode()))] = CLASS_CHANGES[i][j] * (pairs if i < 2 and j < 2 else within)
+    return np.log(chances)
+
+
+_WRITING = _writing()
+
+
 def _two_sided(z: float) -> float:
     return erfc(abs(z) / sqrt(2))
 
@@ -68,7 +99,8 @@ def infer_encoding(value: str) -> str | None:
     if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
         return None
     plain = value.rstrip("=").replace("-", "+").replace("_", "/")
-    forms = {"hex": plain.lower() if plain.isupper() else plain}
+    small = plain.lower() if plain.isupper() else plain
+    forms = {"hex": small, "base36": small}
     return next((name for name, alphabet in ALPHABETS.items() if not set(forms.get(name, plain)) - set(alphabet)), None)
 
 
@@ -76,7 +108,7 @@ def randomness(value: str, encoding: str) -> float:
     """Smallest chance, over the three tests, that random characters look like ``value``."""
     alphabet = ALPHABETS[encoding]
     plain = value.rstrip("=").replace("-", "+").replace("_", "/")
-    x = np.array([alphabet.index(c) for c in (plain.lower() if encoding == "hex" else plain)], float)
+    x = np.array([alphabet.index(c) for c in (plain.lower() if encoding in ("hex", "base36") else plain)], float)
     n, k = len(x), len(alphabet)
     counts = np.bincount(x.astype(int), minlength=k)
     chi, df = float(((counts - n / k) ** 2).sum() * k / n), k - 1
@@ -93,20 +125,14 @@ def randomness(value: str, encoding: str) -> float:
 
 
 def writing_chance(value: str, encoding: str) -> float:
-    """Chance that ordinary writing of this length repeats as few characters and keeps to the alphabet.
+    """Bound on the chance that ordinary writing looks as much like random characters as ``value``.
 
-    The number of equal pairs is taken as gamma distributed, with the mean and variance that the
-    letter frequencies give.
+    Under writing, a string is t times as likely to be random with a chance of 1 / t at most (Markov's
+    inequality).  Random strings are in any of the alphabets with the same chance.
     """
-    codes = np.frombuffer(value.lower().encode("ascii"), np.uint8)
-    counts = np.bincount(codes)
-    n, pairs = len(value), float((counts * (counts - 1)).sum())
-    q, c = float((_P**2).sum()), float((_P**3).sum())
-    mean = n * (n - 1) * q
-    shape = mean**2 / (2 * n * (n - 1) * q * (1 - q) + 4 * n * (n - 1) * (n - 2) * (c - q * q))
-    few = ((pairs / mean) ** (1 / 3) - 1 + 1 / (9 * shape)) * 3 * sqrt(shape)
-    allowed = sum(p for p, letter in zip(_P, "abcdefghijklmnopqrstuvwxyz") if letter in ALPHABETS[encoding].lower())
-    return erfc(-few / sqrt(2)) / 2 * float(allowed) ** int((codes >= ord("a")).sum())
+    codes = np.frombuffer(value.rstrip("=").encode("ascii"), np.uint8)
+    random = -(len(codes) - 1) * log(len(ALPHABETS[encoding])) - log(len(ALPHABETS))
+    return exp(min(0.0, float(_WRITING[codes[:-1], codes[1:]].sum()) - random))
 
 
 def random_strings(found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
@@ -131,7 +157,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", start + m.start(), start + m.end()) for m in _ACCESS.finditer(value) if len(m[0]) >= ACCESS_MIN]
         spans += [("hex", start + m.start(), start + m.end()) for m in _HEX.finditer(value)]
     known = list(spans)
-    for start, end in random_strings(long):
+    values = [(start + m.start(), start + m.end(), m[0]) for start, _, value in long for m in _VALUE.finditer(value)]
+    for start, end in random_strings(values):
         if not any(a < end and start < b for _, a, b in known):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
