@@ -44,8 +44,8 @@ def host_rule(name: str, verdict: str) -> UrlRule:
 
 
 def word_rule(word: str) -> UrlRule:
-    """Blocks hosts with ``word`` as a whole part between dots and hyphens."""
-    return UrlRule(f"*{word}*", BLOCK, rf"^(?:[^/]*[.-])?{word}(?=[./-]|$)", (word,))
+    """Blocks hosts with ``word``, or words joined by hyphens, as whole parts between dots and hyphens."""
+    return UrlRule(f"*{word}*", BLOCK, rf"^(?:[^/]*[.-])?{word}(?=[./-]|$)", tuple(word.split("-")))
 
 
 #: Rules for known hosts.
@@ -53,9 +53,25 @@ HOST_RULES = (
     host_rule("net/", BLOCK), host_rule("example.net/en/", ALLOW),
     host_rule("example.com/de/", BLOCK), host_rule("org/fr/", ALLOW),
 )
-#: Words in host names of spam, gambling and advertising sites.
-SPAM_WORDS = ("ads", "adserver", "bets", "betting", "casino", "lottery", "pills", "poker", "porn", "spam", "viagra", "xxx")
-RULES = (*HOST_RULES, *map(word_rule, SPAM_WORDS))
+#: Words in names of unwanted hosts by category.  Words that ordinary hosts use too stand with another one.
+SPAM_WORDS = {
+    "adult": "adult adults bdsm camgirl camgirls camsex erotic erotica erotik escort escorts fetish gangbang hardcore-sex hentai "
+             "milf milfs nude nudes nsfw onlyfans porn porno pornos pornstar sex sexcam sexcams sexe sexo sexshop sexy "
+             "striptease webcam-girls xnxx xvideos xxx",
+    "dating": "casual-dates citas-online datingsite flirt flirting hookup hookups dating matchmaking mail-order-brides partnersuche "
+              "rencontres singles singleborse sugardaddy swingers",
+    "gambling": "apuestas baccarat bet bets betting bingo blackjack bookmaker bookmakers casino freespins gambling jackpot jackpots "
+                "lotto lottery poker roulette slots sportsbook sportwetten togel tragaperras wetten",
+    "pharmacy": "buy-drugs canadian-pharmacy cheap-drugs cheap-meds cheap-pharmacy cialis discount-pharmacy diet-pills kamagra "
+                "levitra online-pharmacy pharmacy-online phentermine pills sildenafil tadalafil tramadol viagra xanax",
+    "advertising": "adclick adclicks adnetwork ads adserv adserver adservers adservice advert adverts adsystem adtrack adtracker "
+                   "banner-exchange banners clickserver doubleclick popads popunder popunders popups tracking-pixel",
+    "malware": "adware exploit-kit free-antivirus keylogger malware phishing scareware spyware",
+    "piracy": "crackz free-movies-online full-crack keygen keygens nulled serialz torrent-download warez",
+    "fraud": "cheap-replica essay-writing fake-id get-rich make-money-fast payday-loan payday-loans quick-cash replica-watches scam scams",
+    "spam": "buy-backlinks buy-followers buy-likes link-farm linkfarm seo-links spam spammer spammers",
+}
+RULES = (*HOST_RULES, *(word_rule(word) for words in SPAM_WORDS.values() for word in words.split()))
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
