@@ -2,7 +2,8 @@
 
 1. Markup is stripped.  A line is the text between two block-level tags; elements that never
    hold main text (scripts, menus, forms, adverts, comments and the like, by tag or by class)
-   leave empty lines.
+   leave empty lines.  They end where HTML ends them, also without an end tag.  Forms and class
+   words that hold most of a page's text say nothing about it and are passed over.
 2. A line's weight is the length of its text outside links.  Weights are summed over sliding
    windows of :data:`WINDOW` lines.  Where a page marks at least half of its text as an article
    or as main, the other lines are left out, and all marked text has weight.
@@ -17,6 +18,7 @@ Pages are independent, so this is one pass without a shuffle.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -48,6 +50,26 @@ ASIDE_WORDS = frozenset(
     "notice notices pagination popup promo related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+#: Words whose elements may well hold more text than the article, but hardly almost all of the page.
+LONG_ASIDES = frozenset("comment comments consent cookie cookies disclaimer replies".split())
+#: Shares of a page's text from which a form or class word is passed over, and one of :data:`LONG_ASIDES`.
+MOST, ALMOST_ALL = 0.5, 0.9
+#: Start tags that end an open paragraph.
+ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+    "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Other elements that a start tag ends, and those in which they must stand for it.
+ENDS = {
+    tag: (frozenset(ended.split()), frozenset(within.split()))
+    for tags, ended, within in (
+        ("li", "li", "ul ol menu dir table"), ("dt dd", "dt dd", "dl table"), ("td th", "td th", "tr table"), ("tr", "tr", "table"),
+        ("tbody thead tfoot", "caption colgroup tbody thead tfoot tr", "table"),
+    )
+    for tag in tags.split()
+}
+_TABLE = frozenset("table caption tbody thead tfoot tr td th".split())
+_CELLS = frozenset("table caption td th".split())
 #: First words of names that describe what is around an element, such as ``with-sidebar``.
 LAYOUT_WORDS = frozenset("has with no without".split())
 _TAG = re.compile(
@@ -56,27 +78,64 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
+def _aside_marks(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """What tells that an element stands beside the main text: ``<tag>`` and class words."""
+    marks = {f"<{tag}>"} if tag in ASIDE or tag == "header" and not in_article else set()
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return marks
     names = [name for m in _NAMES.finditer(attributes) for name in m[1].strip("\"'").split()]
     words = [re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in names]
     words = {w.lower() for name in words if name and name[0].lower() not in LAYOUT_WORDS for w in name}
     if tag == "article":
-        return "comment" in words
-    return bool(words & ASIDE_WORDS) or "header" in words and not in_article and not words & {"article", "entry", "post"}
-
-
-def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of a page, their weights, and whether they are in an article or main element."""
+        return words & {"comment"}
+    if "header" in words and not in_article and not words & {"article", "entry", "post"}:
+        marks.add("header")
+    return marks | words & ASIDE_WORDS
+
+
+def _still_open(opened: list[str], counts: Counter[str], tag: str, closing: bool) -> int:
+    """How many of the ``opened`` elements, the outermost first, a tag leaves open."""
+    if closing and opened and opened[-1] == tag:
+        return len(opened) - 1
+
+    def before(ended: frozenset[str] | set[str], stop: frozenset[str], blocks_stop: bool = False) -> int:
+        if any(counts[t] for t in ended):
+            for i in range(len(opened) - 1, -1, -1):
+                if opened[i] in ended:
+                    return i
+                if opened[i] in stop or blocks_stop and opened[i] != "p" and opened[i] not in INLINE:
+                    break
+        return len(opened)
+
+    if closing:
+        return before({tag}, frozenset() if tag in _TABLE or tag in ("body", "html") else _CELLS, tag in INLINE)
+    left = len(opened)
+    if counts["head"] and tag not in ("base", "link", "meta"):
+        left = opened.index("head")
+    if tag in ENDS_P:
+        left = min(left, before({"p"}, _CELLS))
+    if tag in ENDS:
+        left = min(left, before(*ENDS[tag]))
+    return left
+
+
+def _read_lines(html: str, passed: set[str]) -> tuple[list[str], list[int], list[bool], Counter[tuple[str, bool]]]:
+    """Lines as of :func:`page_lines`, and the text outside links that each mark but the ``passed`` ones leaves out.
+
+    The latter is by mark and whether it stands in an article; the empty mark has the sum.
+    """
     lines, weights, marked = [], [], []
     text: list[str] = []
-    weight, links, skipped, depth, at = 0, 0, "", 0, 0
+    weight, links, at = 0, 0, 0
     articles = 0
     position, end = 0, len(html)
     lowered = ""
+    opened: list[str] = []
+    counts: Counter[str] = Counter()
+    # Depths of the element that is left out, and of one in it that never holds main text.
+    skipped, silent = 0, 0
+    marks: set[str] = set()
+    beside: Counter[tuple[str, bool]] = Counter()
 
     def close_line() -> None:
         nonlocal weight
@@ -94,6 +153,10 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
         if at > position and not skipped:
             text.append(html[position:at])
             weight += 0 if links and not articles else at - position
+        elif at > position and not silent and not links:
+            length = len(" ".join(html[position:at].split()))
+            for mark in ("", *marks):
+                beside[mark, articles > 0] += length
         if not found:
             break
         position = found.end()
@@ -106,18 +169,31 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             stop = lowered.find(f"</{tag}", position) if len(lowered) == end else html.find(f"</{tag}", position)
             position = end if stop < 0 else stop
             continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-                    close_line()
-            continue
         if tag == "a":
             links = 0 if closing else 1
-        if not closing and tag not in VOID and _is_aside(tag, found[3], articles > 0):
+        left = _still_open(opened, counts, tag, closing)
+        for ended in opened[left:]:
+            counts[ended] -= 1
+        own_end = closing and left == skipped - 1 and left < len(opened)
+        del opened[left:]
+        if left < silent:
+            silent = 0
+        if left < skipped:
+            skipped = 0
             close_line()
-            skipped, depth = tag, 1
+            if own_end:
+                continue
+        if not closing and tag not in VOID:
+            opened.append(tag)
+            counts[tag] += 1
+        if skipped:
+            if not closing and not silent and tag in ASIDE and tag != "form":
+                silent = len(opened)
+            continue
+        if not closing and tag not in VOID and (marks := _aside_marks(tag, found[3], articles > 0) - passed):
+            close_line()
+            skipped = len(opened)
+            silent = skipped if any(m[0] == "<" and m != "<form>" for m in marks) else 0
         elif tag in ("article", "main"):
             close_line()
             articles = max(0, articles - 1) if closing else articles + 1
@@ -126,7 +202,25 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
         elif tag not in INLINE:
             close_line()
     close_line()
-    return lines, weights, marked
+    return lines, weights, marked, beside
+
+
+def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
+    """Lines of a page, their weights, and whether they are in an article or main element."""
+    passed: set[str] = set()
+    while True:
+        lines, weights, marked, beside = _read_lines(html, passed)
+        total = sum(weights) + beside["", True] + beside["", False]
+        # What stands outside a sizeable article is no part of it, however long.
+        has_article = sum(w for w, m in zip(weights, marked) if m) >= max(1, MIN_SHARE * total)
+        held: Counter[str] = Counter()
+        for (mark, inside), length in beside.items():
+            if mark and (inside or not has_article):
+                held[mark] += length
+        most = {m for m, length in held.items() if length > total * (ALMOST_ALL if m in LONG_ASIDES else MOST)}
+        if not most:
+            return lines, weights, marked
+        passed |= most
 
 
 def main_text(html: str | None) -> str:
