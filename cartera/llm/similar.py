@@ -282,7 +282,7 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tabl
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (the set's code; NULL if empty) and ``point`` of every row."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (the set's code; NULL if empty) and ``point`` of every row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,9 +293,11 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
             # With 4 to 8 shingles for each group, no count comes near 256, so a byte holds it.
             points = np.split(points_of(codes, sizes, groups).astype("u1"), np.cumsum(groups)[:-1])
             point = pa.array([p.tobytes() if n else b"" for p, n in zip(points, sizes)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), node, point], ["doc_id", "n_shingles", "node", "point"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes), node, point]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node", "point"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, point binary")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(run, f"doc_id {kind}, text_hash long, n_shingles long, node long, point binary")
 
 
 def find_cells(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -396,37 +398,50 @@ def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int,
     return together.select("meeting", "node", "codes").mapInArrow(compare, "a long, b long")
 
 
-def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The class of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
-
-    ``doc_id``; ``n_shingles``, the size of its set; ``component_id``, the smallest ``doc_id`` of
-    its class.  NULL and empty texts have no shingles and are alone.  Repeated rows are in one
-    class, and a row without id gets the id of its class, if another row has one.
-    """
+def _row_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows as of :func:`similarity_classes`, with ``text_hash`` and ``label``, the class's own code (NULL without shingles)."""
     shared_dir(docs.sparkSession)
     table = describe_sets(docs, width).checkpoint()
     points = table.where("node is not null").select("node", "point").dropDuplicates(["node"])
     near = link_components(_close(find_cells(docs, width, percent), points, percent))
     links = _confirm(docs, table.where("node is not null"), near, width, percent)
     classes = link_components(links).select(F.col("id").alias("node"), "label")
-    rows = table.select("doc_id", "n_shingles", "node").join(classes, "node", "left")
+    rows = table.select("doc_id", "text_hash", "n_shingles", "node").join(classes, "node", "left")
     rows = rows.withColumn("label", F.coalesce("label", "node"))
     first = rows.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return rows.join(first, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "label", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The class of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    ``doc_id``; ``n_shingles``, the size of its set; ``component_id``, the smallest ``doc_id`` of
+    its class.  NULL and empty texts have no shingles and are alone.  Repeated rows are in one
+    class, and a row without id gets the id of its class, if another row has one.
+    """
+    return _row_classes(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each_class(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The row of smallest ``doc_id`` of every class, with all columns of ``docs``.
 
-    Rows that repeat an id and its text are one.  Rows without id stay.
+    Texts that share an id are judged each by itself.  Rows that repeat an id and its text are one.
+    Rows without id stay.
     """
-    classes = similarity_classes(docs, width, percent).checkpoint()
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    kept = docs.join(counted(classes.where(~first & F.col("doc_id").isNotNull()).select("doc_id").distinct()), "doc_id", "left_anti")
-    repeated = classes.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    classes = _row_classes(docs, width, percent).checkpoint()
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    others = classes.where(~leads & F.col("doc_id").isNotNull()).select("doc_id", "text_hash")
+    repeated = not classes.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if repeated:  # several texts of a class may have its smallest id
+        leading = classes.where(leads & F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+        first = leading.groupBy("label").agg(F.min("text_hash").alias("first_hash"))
+        others = others.union(leading.join(first, "label").where("text_hash <> first_hash").select("doc_id", "text_hash"))
+    others = counted(others.select(F.col("doc_id").alias("other_id"), "text_hash").distinct())
+    same = (docs["doc_id"] == others["other_id"]) & (F.xxhash64(docs["text"]) == others["text_hash"])
+    kept = docs.join(others, same, "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
