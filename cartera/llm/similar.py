@@ -362,17 +362,18 @@ def _close(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """True links ``a``, ``b`` within ``classes`` (``id``, ``label``) of nodes that may be linked."""
     chosen = table.join(classes, F.col("node") == F.col("id")).groupBy("node", "label").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"),
     )
     size = chosen.groupBy("label").agg(
         F.ceil(F.greatest(F.sum("n") / MEMBER_SHINGLES, F.count("*") / MEMBERS)).cast("int").alias("parts")
     )
     placed = chosen.join(size, "label").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0))))
-    joins = placed.select("doc_id", "node", "label", "part", other.alias("other")).select(
-        "doc_id", "node", F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other")).alias("meeting")
+    joins = placed.select("doc_id", "text_hash", "node", "label", "part", other.alias("other")).select(
+        "doc_id", "text_hash", "node", F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other")).alias("meeting")
     ).checkpoint()
-    wanted = counted(joins.select("doc_id").distinct())
+    wanted = counted(joins.select(F.col("doc_id").alias("wanted_id"), "text_hash").distinct())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -391,7 +392,8 @@ def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int,
                 at = np.array(found, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
+    same = docs["doc_id"].eqNullSafe(wanted["wanted_id"]) & (F.xxhash64(docs["text"]) == wanted["text_hash"])
+    texts = docs.join(wanted, same, "left_semi").select("text")
     held = texts.mapInArrow(sets, "node long, codes binary").dropDuplicates(["node"])
     meetings = joins.select("node", "meeting").distinct().join(held, "node")
     together = meetings.repartition("meeting").sortWithinPartitions("meeting")
