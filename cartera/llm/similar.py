@@ -185,11 +185,12 @@ def shared_cells(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def tree_links(
-    points: np.ndarray, percent: int, check: Callable[[int, np.ndarray], np.ndarray] | None = None
+    points: np.ndarray, percent: int, check: Callable[[int, np.ndarray], np.ndarray] | None = None, every: bool = False
 ) -> list[tuple[int, int]]:
     """Pairs of ``points`` that connect all that may be linked, or that ``check`` confirms to be.
 
-    ``check(i, others)`` tells which of ``others`` are linked with ``i``.
+    ``check(i, others)`` tells which of ``others`` are linked with ``i``.  With ``every``, pairs that
+    others connect already are listed too.
     """
     sizes = points.sum(1, dtype=np.int64)
     order = np.lexsort((*points.T[:4], sizes))
@@ -204,12 +205,12 @@ def tree_links(
         node = node[bound >= shared_needed(sizes[i], smallest[node], percent)]
         near = (starts[node][:, None] + np.arange(FANOUT)).ravel()
         near = near[near < i]
-        near = near[root[near] != root[i]]
+        near = near if every else near[root[near] != root[i]]
         near = near[np.minimum(points[i], points[near]).sum(1, dtype=np.int64) >= shared_needed(sizes[i], sizes[near], percent)]
         if check is not None and len(near):
             near = near[check(int(order[i]), order[near])]
         for j in near:
-            if root[j] != root[i]:
+            if every or root[j] != root[i]:
                 links.append((int(order[i]), int(order[j])))
                 root[root == root[j]] = root[i]
     return links
@@ -241,8 +242,8 @@ def _folded(point: np.ndarray, groups: int) -> np.ndarray:
     return point.reshape(-1, groups).sum(0, dtype=np.uint16)
 
 
-def true_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of shingle sets that are linked and connect all linked sets."""
+def true_links(sets: list[np.ndarray], percent: int, every: bool = False) -> list[tuple[int, int]]:
+    """Pairs of shingle sets that are linked and connect all linked sets, or ``every`` linked pair."""
     sizes = np.array([len(s) for s in sets])
     codes, at = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.cumsum(sizes) - sizes
@@ -256,7 +257,7 @@ def true_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
     groups = np.full(len(sets), groups_of(sizes).min())
-    return tree_links(points_of(np.concatenate(sets), sizes, groups).reshape(len(sets), -1), percent, check)
+    return tree_links(points_of(np.concatenate(sets), sizes, groups).reshape(len(sets), -1), percent, check, every)
 
 
 # --- Spark --------------------------------------------------------------------------------------
@@ -359,8 +360,8 @@ def _close(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return together.select("leaf", "node", "point").mapInArrow(run, "a long, b long").distinct()
 
 
-def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """True links ``a``, ``b`` within ``classes`` (``id``, ``label``) of nodes that may be linked."""
+def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
+    """True links ``a``, ``b`` within ``classes`` (``id``, ``label``) of nodes that may be linked: ``every`` one, or enough to connect them."""
     chosen = table.join(classes, F.col("node") == F.col("id")).groupBy("node", "label").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
         F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"),
@@ -388,7 +389,7 @@ def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int,
             for start, n in zip(starts.tolist(), lengths.tolist()):
                 part = whole.slice(start, n)
                 node = part["node"].to_numpy()
-                found = true_links([np.frombuffer(c, np.uint64) for c in part["codes"].to_pylist()], percent) if n > 1 else []
+                found = true_links([np.frombuffer(c, np.uint64) for c in part["codes"].to_pylist()], percent, every) if n > 1 else []
                 at = np.array(found, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
 
@@ -400,13 +401,18 @@ def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int,
     return together.select("meeting", "node", "codes").mapInArrow(compare, "a long, b long")
 
 
-def _row_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows as of :func:`similarity_classes`, with ``text_hash`` and ``label``, the class's own code (NULL without shingles)."""
+def _find_links(docs: DataFrame, width: int, percent: int, every: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`describe_sets`, stored, and the links of :func:`_confirm`."""
     shared_dir(docs.sparkSession)
     table = describe_sets(docs, width).checkpoint()
     points = table.where("node is not null").select("node", "point").dropDuplicates(["node"])
     near = link_components(_close(find_cells(docs, width, percent), points, percent))
-    links = _confirm(docs, table.where("node is not null"), near, width, percent)
+    return table, _confirm(docs, table.where("node is not null"), near, width, percent, every)
+
+
+def _row_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows as of :func:`similarity_classes`, with ``text_hash`` and ``label``, the class's own code (NULL without shingles)."""
+    table, links = _find_links(docs, width, percent)
     classes = link_components(links).select(F.col("id").alias("node"), "label")
     rows = table.select("doc_id", "text_hash", "n_shingles", "node").join(classes, "node", "left")
     rows = rows.withColumn("label", F.coalesce("label", "node"))
@@ -426,6 +432,24 @@ def similarity_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     return _row_classes(docs, width, percent).select("doc_id", "n_shingles", "component_id")
 
 
+def similar_pairs(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
+    """All links between different sets of shingles, and the number of links of every row of ``docs``.
+
+    The links have ``doc_a`` and ``doc_b``, the smallest ids of rows with these sets, and ``copies_a``
+    and ``copies_b``, how many rows have them.  The rows have ``doc_id`` and ``n_links``, the other
+    rows that each is linked with, copies included.
+    """
+    table, links = _find_links(docs, width, percent, every=True)
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    texts = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"))
+    end = lambda x: texts.select(F.col("node").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("copies").alias(f"copies_{x}"))
+    pairs = links.join(end("a"), "a").join(end("b"), "b")
+    linked = pairs.select(F.col("a").alias("node"), F.col("copies_b").alias("n")).union(pairs.select("b", "copies_a"))
+    linked = linked.union(texts.select("node", F.col("copies") - 1)).groupBy("node").agg(F.sum("n").alias("n_links"))
+    rows = table.select("doc_id", "node").join(linked, "node", "left").select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return pairs.select("doc_a", "copies_a", "doc_b", "copies_b"), rows
+
+
 def one_of_each_class(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The row of smallest ``doc_id`` of every class, with all columns of ``docs``.
 
