@@ -87,15 +87,15 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(column: pa.Array, lower: bool = False) -> Words:
-    """Split every text of a string column into words; ``lower`` lower-cases A-Z first."""
+def find_words(column: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Split every text of a string column at the bytes ``between`` words; ``lower`` lower-cases A-Z first."""
     data, offsets = text_buffer(column)
     if lower:
         data = LOWER[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = SPACE[data]
+    gap[1:-1] = between[data]
     inside = ~gap[1:-1]
     starts = np.flatnonzero(inside & (gap[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside & (gap[2:] | edge[1:])) + 1
