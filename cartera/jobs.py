@@ -10,10 +10,15 @@ checkpoint folder (``spark.checkpoint.dir``), in a fresh folder per run.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.operators import relational
-from cartera.plans import build, cleaning, clusters, export, layouts, lookup, quality, reports, risk
+from cartera.plans import (
+    build, cleaning, clusters, export, layouts, lookup, mart, pseudonyms, quality, ratings, reports, risk, screening, vintages,
+)
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
 from cartera.sources.tables import landing_glob, read_table, table_glob
@@ -182,6 +187,53 @@ def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_loss_quantiles(_t(spark, data_dir, "loans"))
 
 
+# Vintages, ratings and flat tables --------------------------------------------------
+
+
+def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintages.vintage_loss_curve(_t(spark, data_dir, "loans"))
+
+
+def borrower_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintages.borrower_retention(_parsed(spark, data_dir, "loans"))
+
+
+def loss_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = vintages.FORECAST_AS_OF) -> DataFrame:
+    return vintages.loss_forecast(_t(spark, data_dir, "loans"), as_of)
+
+
+def status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintages.status_by_month(_t(spark, data_dir, "persons"), _parsed(spark, data_dir, "loans"))
+
+
+def issuer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.issuer_ratings(_t(spark, data_dir, "issuers"))
+
+
+def rated_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.rated_employers(_t(spark, data_dir, "companies"), _t(spark, data_dir, "issuers"), _t(spark, data_dir, "loans"))
+
+
+def drawdown_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat dashboard table, published as a full rebuild."""
+    tables = _parsed(spark, data_dir, "loans"), _t(spark, data_dir, "persons"), _t(spark, data_dir, "companies")
+    return _published(spark, mart.drawdown_mart(*tables), "drawdown_mart")
+
+
+def pseudonymized_portfolio(spark: SparkSession, data_dir: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Publish ``drawdowns`` and ``clients`` under pseudonyms in the new folder ``target``; returns the drawdowns.
+
+    Name the ``secret`` of an earlier run to give people the same keys again.  Without one a random secret
+    is used and forgotten, so that nobody can ever link the keys to people.
+    """
+    secret = secret or secrets.token_hex(32)
+    base = (target or run_dir(spark, "pseudonymized_portfolio")).rstrip("/")
+    loans, persons = _parsed(spark, data_dir, "loans"), _t(spark, data_dir, "persons")
+    publish_table(pseudonyms.pseudonymized_drawdowns(loans, secret), f"{base}/drawdowns")
+    publish_table(pseudonyms.pseudonymized_clients(persons, loans, secret), f"{base}/clients")
+    return spark.read.parquet(f"{base}/drawdowns")
+
+
 # Lookups ---------------------------------------------------------------------
 
 
@@ -224,6 +276,16 @@ def duplicate_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_client_ids(_t(spark, data_dir, "persons"))
 
 
+def drawdowns_after_writeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.drawdowns_after_writeoff(_parsed(spark, data_dir, "loans"))
+
+
+def client_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered clients who may be blocked borrowers under another ID."""
+    clients = landing.load_client_file(_parsed(spark, data_dir, "landing_lines"))
+    return screening.client_screening(clients, _t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
+
+
 # Loading delivered files -----------------------------------------------------------
 
 

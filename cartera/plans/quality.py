@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartera.functions.dates import parse_dmy
 from cartera.functions.money import SUM_TYPE
+from cartera.functions.predicates import NO_WRITEOFF_DATE, written_off_by_amount
 from cartera.functions.text import fold
+from cartera.plans import duck
 from cartera.sources.schemas import TABLES
 
 PERSON_COLUMNS = ["client_id", "first_name", "middle_name", "paternal_surname", "maternal_surname", "city"]
@@ -101,6 +104,19 @@ def duplicate_client_ids(persons: DataFrame) -> DataFrame:
     return per_id.where(F.col("n_rows") >= 2)
 
 
+def drawdowns_after_writeoff(loans: DataFrame) -> DataFrame:
+    """Drawdowns opened after the day on which their borrower's first write-off was booked.
+
+    The few borrowers with a dated write-off are found first, one row each, so the drawdowns of a borrower
+    are never gathered; adaptive execution splits a borrower with very many of them.
+    """
+    closed = F.nullif(parse_dmy("writeoff_raw"), F.lit(NO_WRITEOFF_DATE))
+    since = loans.where(written_off_by_amount()).groupBy(F.col("person_id").alias("_blocked")).agg(F.min(closed).alias("blocked_since"))
+    opened = loans.select("*", parse_dmy("opened_raw").alias("opened_date"))
+    joined = opened.join(since.where("blocked_since is not null"), F.col("person_id") == F.col("_blocked"))
+    return joined.where("opened_date > blocked_since").select(*loans.columns, "opened_date", "blocked_since")
+
+
 TABLE_KEY_COUNTS_SQL = """
 SELECT 'loans' AS table_name, CAST(count(person_id) AS BIGINT) AS n_keys FROM loans
 UNION ALL SELECT 'persons', CAST(count(client_id) AS BIGINT) FROM persons
@@ -144,3 +160,12 @@ def _schema_violations_sql() -> str:
 
 
 SCHEMA_VIOLATIONS_SQL = _schema_violations_sql()
+
+DRAWDOWNS_AFTER_WRITEOFF_SQL = f"""
+WITH since AS (
+  SELECT person_id, min(nullif({duck.dmy('writeoff_raw')}, DATE '2000-01-01')) AS blocked_since
+  FROM loans WHERE writeoff_amount > 0 GROUP BY person_id
+)
+SELECT group_code, person_id, opened_raw, amount, writeoff_raw, writeoff_amount, {duck.dmy('opened_raw')} AS opened_date, blocked_since
+FROM loans JOIN since USING (person_id) WHERE {duck.dmy('opened_raw')} > blocked_since
+"""

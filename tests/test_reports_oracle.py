@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartera import jobs
-from cartera.plans import build, cleaning, export, lookup, quality, reports
+from cartera.plans import build, cleaning, export, lookup, quality, ratings, reports, vintages
 from tests.oracle import assert_same
 
 CASES = [
@@ -48,6 +48,13 @@ CASES = [
     ("schema_violations", jobs.schema_violations, quality.SCHEMA_VIOLATIONS_SQL, False),
     ("client_lookup_layout", jobs.client_lookup_layout, lookup.CLIENT_LOOKUP_LAYOUT_SQL, False),
     ("portfolio_build", jobs.portfolio_build, build.PORTFOLIO_BUILD_SQL, False),
+    ("vintage_loss_curve", jobs.vintage_loss_curve, vintages.VINTAGE_LOSS_CURVE_SQL, False),
+    ("borrower_retention", jobs.borrower_retention, vintages.BORROWER_RETENTION_SQL, False),
+    ("loss_forecast", jobs.loss_forecast, vintages.LOSS_FORECAST_SQL, False),
+    ("status_by_month", jobs.status_by_month, vintages.STATUS_BY_MONTH_SQL, False),
+    ("drawdowns_after_writeoff", jobs.drawdowns_after_writeoff, quality.DRAWDOWNS_AFTER_WRITEOFF_SQL, False),
+    ("issuer_ratings", jobs.issuer_ratings, ratings.ISSUER_RATINGS_SQL, False),
+    ("rated_employers", jobs.rated_employers, ratings.RATED_EMPLOYERS_SQL, False),
     ("surname_export", jobs.surname_export, export.SURNAME_EXPORT_SQL, False),
     ("scalar_subqueries", jobs.scalar_subqueries, reports.SURNAME_FUNNEL_SQL, False),
     ("borrower_flags_stream", jobs.borrower_flags_stream, cleaning.BORROWER_FLAGS_SQL, False),
