@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartera.operators import relational
 from cartera.plans import (
-    build, cleaning, clusters, export, layouts, lookup, mart, pseudonyms, quality, ratings, reports, risk, screening, vintages,
+    build, cleaning, clusters, export, layouts, lookup, mart, pseudonyms, quality, ratings, refresh, reports, risk, screening,
+    vintages,
 )
 from cartera.sources import landing
 from cartera.sources.sinks import publish_table
@@ -395,6 +396,15 @@ def portfolio_build(spark: SparkSession, data_dir: str, target: str | None = Non
     return build.build_portfolio(lines, target or run_dir(spark, "portfolio_build"))
 
 
+def portfolio_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Load the delivered files that ``target`` does not have yet; returns the current clients with their statuses.
+
+    :func:`cartera.plans.refresh.refreshed_table` reads the other tables from ``target``.
+    """
+    refresh.refresh_portfolio(_parsed(spark, data_dir, "landing_lines"), target)
+    return refresh.refreshed_table(spark, target, "clients")
+
+
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.person_clusters(_t(spark, data_dir, "persons"))
 
