@@ -26,16 +26,14 @@ def add_default_column(df: DataFrame, name: str, dtype: T.DataType | str, defaul
 def union_all_header(header: Sequence[str], df: DataFrame) -> DataFrame:
     """A literal header row followed by ``df``'s rows, every column cast to text.
 
-    Union is by position and keeps duplicates.  The result is sorted so that the
-    header comes first, so use it for report-sized data.
+    Union is by position and keeps duplicates.  The header is a partition of its own before all others, so
+    it is the first row read and stands in the first file written; nothing is sorted or shuffled.
     """
     if len(header) != len(df.columns):
         raise ValueError("header and data must have the same number of columns")
-    spark = df.sparkSession
     names = list(df.columns)
-    head = spark.range(1).select(*[F.lit(h).alias(n) for h, n in zip(header, names)], F.lit(0).alias("_order"))
-    body = df.select(*[F.col(n).cast("string").alias(n) for n in names], F.lit(1).alias("_order"))
-    return head.unionByName(body).orderBy("_order").drop("_order")
+    head = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(h).alias(n) for h, n in zip(header, names)])
+    return head.unionByName(df.select(*[F.col(n).cast("string").alias(n) for n in names]))
 
 
 def side_by_side(spark, columns: dict[str, DataFrame]) -> DataFrame:

@@ -53,11 +53,11 @@ def _labelled(loans: DataFrame) -> DataFrame:
     )
 
 
-def default_split_date(loans: DataFrame, train_share: float = 0.8) -> dt.date:
-    """The opening date below which ``train_share`` of the dated drawdowns lie."""
+def default_split_date(loans: DataFrame, train_share: float = 0.8) -> dt.date | None:
+    """The opening date below which ``train_share`` of the dated drawdowns lie; None if there are none."""
     days = _labelled(loans).select(F.datediff("opened_date", F.lit(dt.date(1970, 1, 1))).alias("d"))
     q = days.agg(F.percentile_approx("d", train_share, 10000).alias("q")).first()["q"]
-    return dt.date(1970, 1, 1) + dt.timedelta(days=int(q))
+    return None if q is None else dt.date(1970, 1, 1) + dt.timedelta(days=int(q))
 
 
 def _history(events: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -123,17 +123,22 @@ def _pipeline() -> Pipeline:
 def writeoff_risk_score(loans: DataFrame, split_date: dt.date | None = None) -> DataFrame:
     """Drawdowns opened on or after ``split_date`` with features, outcome and ``risk_score``.
 
-    Drawdowns without a valid opening date come too, with NULL features and score.
+    Drawdowns without a valid opening date come too, with NULL features and score.  If no drawdown was
+    opened before ``split_date`` there is nothing to learn from, and all scores are NULL.
     """
+    undated = _labelled(loans).where(F.col("opened_date").isNull()).select(*LOAN_COLUMNS, "written_off")
     split = split_date or default_split_date(loans)
+    if split is None:
+        return undated.select("*", *[F.lit(None).cast("double").alias(c) for c in (*FEATURES, "risk_score")])
     # Materialise the features once in the shared checkpoint folder: fitting
     # makes several passes, and none of them should redo the joins.
     data = risk_features(loans, split).checkpoint()
-    model = _pipeline().fit(data.where("is_train"))
-    scored = model.transform(data.where(~F.col("is_train"))).select(
-        *LOAN_COLUMNS, "written_off", *FEATURES, vector_to_array("probability").getItem(1).alias("risk_score")
-    )
-    undated = _labelled(loans).where(F.col("opened_date").isNull()).select(*LOAN_COLUMNS, "written_off")
+    train, later = data.where("is_train"), data.where(~F.col("is_train"))
+    if train.isEmpty():
+        scored, score = later, F.lit(None).cast("double")
+    else:
+        scored, score = _pipeline().fit(train).transform(later), vector_to_array("probability").getItem(1)
+    scored = scored.select(*LOAN_COLUMNS, "written_off", *FEATURES, score.alias("risk_score"))
     return scored.unionByName(undated, allowMissingColumns=True)
 
 

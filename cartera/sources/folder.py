@@ -4,8 +4,9 @@ The folder holds one sub-folder per feed, ``feed=loans`` and so on, with the fil
 delivered.  Executors read them in splits, so files may be of any size; only a line feed ends a
 line and bytes are kept until the feed's charset is known.
 
-A line's number needs the lines before it.  Rows of a split are numbered as they are read, and
-the splits of a file are few, so their line counts are added up and joined back.
+A line's number needs the lines before it.  Rows of a split are numbered as they are read.  A first pass
+counts the lines of each split, and the counts, a few numbers for each split, are sent to the tasks that
+read the lines, so no line is shuffled.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartera.operators.joins import small_or_shuffled
 from cartera.sources.landing import line_text, split_fields, unescape
 from cartera.sources.schemas import FEEDS
+from cartera.sources.workspace import shared_dir
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,11 +26,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     split = [F.col("feed"), F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split")]
     rows = read.select(*split, F.monotonically_increasing_id().alias("row"), F.col("value").cast("binary").alias("line"))
     key = ["feed", "file_name", "split"]
-    sizes = rows.groupBy(*key).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    shared_dir(spark)
+    sizes = rows.groupBy(*key).agg(F.min("row").alias("first"), F.count("*").alias("n")).checkpoint()
     earlier = Window.partitionBy("feed", "file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     line_no = F.col("before") + F.col("row") - F.col("first") + 1
-    return rows.join(sizes, key).select("feed", "file_name", line_no.alias("line_no"), "line")
+    return rows.join(small_or_shuffled(sizes, sizes.count()), key).select("feed", "file_name", line_no.alias("line_no"), "line")
 
 
 def _fields(text: Column, separator: str) -> Column:

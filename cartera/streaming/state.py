@@ -36,6 +36,7 @@ from cartera.plans.cleaning import ACTIVE, BLOCKED, INACTIVE, fee_column
 from cartera.plans.reports import rank_monthly_fees
 from cartera.sources.schemas import LOANS
 from cartera.sources.sinks import list_copy, newest_copy, publish_table
+from cartera.sources.workspace import shared_dir
 
 
 def loans_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -136,9 +137,11 @@ def start_client_status(
 ) -> StreamingQuery:
     """Publish each registered person's status as drawdowns arrive.
 
-    The first batch publishes every person ID, later ones only the borrowers that they changed.
+    The first batch publishes every person ID, later ones only the borrowers that they changed.  The distinct
+    IDs are stored once when the stream starts, and every batch reads those.
     """
-    ids = persons.select("client_id").where(F.col("client_id").isNotNull()).distinct()
+    shared_dir(persons.sparkSession)
+    ids = persons.select("client_id").where(F.col("client_id").isNotNull()).distinct().checkpoint()
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         joined = ids.join(batch, F.col("client_id").cast("long") == F.col("person_id"), "inner" if batch_id else "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cartera.sources.folder import load_folder
+from cartera.sources.folder import load_folder, read_lines
 
 
 def test_files_of_both_charsets_and_separators(spark, scratch):
@@ -33,3 +33,11 @@ def test_files_of_both_charsets_and_separators(spark, scratch):
         ("clients.csv", 2): ["1", "José’s", ";"],
     }
     assert sorted((r.line_no, r.fields) for r in rows if r.file_name == "long.csv") == [(n, [str(n)]) for n in range(2, 20_001)]
+
+
+def test_lines_are_numbered_without_a_shuffle(spark, scratch):
+    os.makedirs(f"{scratch}/feed=loans")
+    with open(f"{scratch}/feed=loans/a.csv", "w") as file:
+        file.write("h\na\n")
+    plan = read_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -132,6 +132,16 @@ def test_risk_score_beats_chance_on_held_out_drawdowns(spark, data_root):
     assert undated.where("risk_score IS NOT NULL").count() == 0
 
 
+def test_nothing_to_learn_from_gives_no_scores(spark):
+    types = "group_code string, person_id long, opened_raw string, amount decimal(15,2), writeoff_raw string, writeoff_amount decimal(15,2)"
+    row = ("G1", 1, "05/05/2022", None, None, None)  # made up
+    frame = lambda *rows: spark.createDataFrame(rows, types)
+    assert risk.writeoff_risk_score(frame()).collect() == []
+    for rows in (frame((*row[:2], "nunca", *row[3:])), frame(row, row)):
+        scored = risk.writeoff_risk_score(rows)
+        assert scored.columns[-1] == "risk_score" and {r.risk_score for r in scored.collect()} == {None}
+
+
 def test_risk_features_know_nothing_of_later_days(spark):
     split = dt.date(2020, 6, 1)
     # Made-up drawdowns: company, person, opened, amount, written off on, written-off amount.

@@ -15,6 +15,13 @@ def test_header_comes_first_and_adds_no_column(spark):
     assert sorted(rest, key=str) == [("Ruiz", "2", "true"), ("Ruiz", "2", "true"), (None, "1", "false")]
 
 
+def test_header_needs_no_sort_of_the_rows(spark):
+    result = union_all_header(["id"], spark.range(10_000).repartition(7))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "SinglePartition" not in plan
+    assert result.first()[0] == "id" and result.count() == 10_001
+
+
 def test_null_column_has_its_type_and_no_value(spark):
     result = add_null_column(spark.createDataFrame([(1,), (2,)], "id int"), "opened", "date")
     assert result.dtypes == [("id", "int"), ("opened", "date")]
