@@ -41,9 +41,13 @@ def letters(text: str) -> bytes:
 
 def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``docs`` (``doc_id``, ``text``, ``lang``); rows without text or lang teach nothing."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    rows = known.select("doc_id", "lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
+    known = known.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id", "text").alias("hash"))
+    # Hashes are even, so twice as many texts as needed lie below this limit; only they are shuffled.
+    share = F.least(F.lit(1.0), 2.0 * SAMPLE_TEXTS / F.count("*"))
+    limits = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    rows = known.join(limits, "lang").where(F.col("hash") <= F.col("limit"))
     rows = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).select("lang", "text")
     counts: dict[str, Counter] = defaultdict(Counter)
     for row in rows.toLocalIterator():
@@ -64,9 +68,9 @@ class Classifier:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, margin from 0 to 1, and whether the margin is wide enough to accept it."""
-        data = letters(text or "")
-        if not data or not self.compressors:
+        if not self.compressors or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, False
+        data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.compressors.items())
         second = sizes[1][0] if len(sizes) > 1 else len(data) + sizes[0][0]

@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizers: str, capacity: int = CAPACITY) -
                 + [("tokens", pa.binary())]
             )
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                packer.add(doc_id, np.array([*code.encode_ordinary(text or ""), END_ID], "<u4"))
+                packer.add(doc_id, np.array([*code.encode(text or "", allowed_special="all"), END_ID], "<u4"))
             if packer.held >= WINDOW_TOKENS:
                 packer.pack()
             if packer.rows:

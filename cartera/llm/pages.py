@@ -5,12 +5,15 @@
    leave empty lines.  They end where HTML ends them, also without an end tag.  Forms and class
    words that hold most of a page's text say nothing about it and are passed over.
 2. A line's weight is the length of its text outside links.  Weights are summed over sliding
-   windows of :data:`WINDOW` lines.  Where a page marks at least half of its text as an article
-   or as main, the other lines are left out, and all marked text has weight.
-3. Text surges where the sum rises from zero and dives where it falls back to it.  Between a
-   surge and the next dive all lines are kept if the stretch's largest sum is at least
-   :data:`MIN_SHARE` of the page's largest, so short paragraphs inside an article stay while
-   stray lines elsewhere go.
+   windows of :data:`WINDOW` lines.  Tags between two texts leave empty lines, more of them where
+   one part of the page ends and another starts than between paragraphs.
+3. Text surges where the sum rises above :data:`SURGE` of the page's density, the length of the line
+   in which its average letter stands, and dives where it falls below it.  Between a surge and the
+   next dive all lines are kept if the stretch's largest sum is at least :data:`MIN_SHARE` of the
+   page's largest.  So an article is found without any telling tag or name, short paragraphs among
+   long ones stay, and notices and legal lines around it go.
+4. Where a page marks at least half of its text as an article or as main, the other lines are left
+   out, all marked text has weight, and text surges as soon as there is any.
 
 Pages are independent, so this is one pass without a shuffle.
 """
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from cartera.llm.words import map_texts
 from cartera.sources.tables import table_path
 
-WINDOW = 3
+WINDOW = 5
+SURGE = 0.3
 MIN_SHARE = 0.2
 
 #: Elements whose content is raw text up to their end tag.
@@ -226,10 +230,13 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks joined by an empty line; empty if it has none."""
     lines, weights, marked = page_lines(html or "")
-    if 2 * sum(w for w, m in zip(weights, marked) if m) >= max(1, sum(weights)):
+    total = max(1, sum(weights))
+    surge = SURGE * sum(w * w for w in weights) / total
+    if 2 * sum(w for w, m in zip(weights, marked) if m) >= total:
         lines, weights = zip(*((line, w) for line, w, m in zip(lines, weights, marked) if m))
+        surge = 0.0
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW // 2 :][: len(lines)]
-    text = np.concatenate([[False], sums > 0, [False]])
+    text = np.concatenate([[False], sums > surge, [False]])
     surges, dives = np.flatnonzero(~text[:-1] & text[1:]), np.flatnonzero(text[:-1] & ~text[1:])
     kept = [line for a, b in zip(surges, dives) if sums[a:b].max() >= MIN_SHARE * sums.max() for line in lines[a:b] if line]
     return "\n\n".join(kept)

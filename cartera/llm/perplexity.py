@@ -4,9 +4,12 @@ Counting is three Spark jobs over whole texts, and nothing of the corpus passes
 
 1. Words are counted; each shard of the vocabulary is a sorted array of word codes with counts.
    A word's place in all shards together is its number.
-2. Pairs of neighbouring words are counted; the shard of the first word holds a sorted array of
-   pair codes (both numbers in 64 bits) with counts, and what follows each word in total.
-3. For each word, the different words before it are counted.
+2. Pairs of neighbouring words are counted.  A pair code is both numbers in 64 bits; codes are dealt to
+   shards by a hash, so that the pairs of a frequent word are spread over all of them, and each shard
+   is a sorted array of codes with counts.
+3. The shards add up, for each word, the different words before it and what follows it.
+
+Counts have up to 64 bits and are stored in as few bytes as the largest of an array needs.
 
 The arrays are files in the session's shared folder.  Workers map them into memory and look up
 the sorted pairs of a slice of texts, so a worker touches only the pages that it needs and holds
@@ -30,12 +33,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.llm.words import find_words, map_texts, text_slices
+from cartera.llm.words import find_words, map_texts, mix, text_slices
 from cartera.sources.tables import table_path
 from cartera.sources.workspace import run_dir
 
 #: Code of the end token; no word has it, but for a chance near 2**-64.
 END = np.uint64(0x5D1F0A3C9B7E2468)
+#: A corpus has fewer different words than this.
+MOST_WORDS = 1 << 32
 #: Distinct codes that a task gathers before it sends them on.
 GATHER = 4_000_000
 
@@ -71,16 +76,24 @@ def open_array(folder: str, name: str) -> np.ndarray:
         return np.memmap(copy, kind, "r")
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the fewest bytes that hold the largest."""
+    most = int(counts.max()) if counts.size else 0
+    return counts.astype(f"<u{next(n for n in (1, 2, 4, 8) if most < 1 << 8 * n)}")
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
+    """Distinct keys in order, with the sums of their counts (one number or a line of them for each key)."""
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+    return keys[starts], np.add.reduceat(counts, starts, axis=0) if len(keys) else counts
 
 
 def _dealt(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard; ``shard`` must be in order."""
+    """One row for each shard, its keys in the order given."""
+    order = np.argsort(shard, kind="stable")
+    shard, keys, counts = shard[order], keys[order], counts[order]
     starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
     ends = np.append(starts[1:], len(shard)) if len(shard) else []
     parts = [slice(a, b) for a, b in zip(starts, ends)]
@@ -88,7 +101,7 @@ def _dealt(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Record
         [
             pa.array([int(shard[p.start]) for p in parts], pa.int64()),
             pa.array([keys[p].astype("<u8").tobytes() for p in parts], pa.binary()),
-            pa.array([counts[p].astype("<u4").tobytes() for p in parts], pa.binary()),
+            pa.array([narrow(counts[p]).tobytes() for p in parts], pa.binary()),
         ],
         ["shard", "keys", "counts"],
     )
@@ -97,10 +110,12 @@ def _dealt(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Record
 _DEALT = "shard long, keys binary, counts binary"
 
 
-def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), "<u8")
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int64)
-    return table["shard"][0].as_py(), *add_up(keys, counts)
+def _merged(table: pa.Table, width: int = 1) -> tuple[int, np.ndarray, np.ndarray]:
+    """Shard, distinct keys and sums of all rows of a shard, which have ``width`` counts for each key."""
+    keys = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
+    counts = [np.frombuffer(c, f"<u{len(c) // (len(k) * width)}").astype(np.int64) for k, c in zip(keys, table["counts"].to_pylist())]
+    counts = np.concatenate(counts)
+    return table["shard"][0].as_py(), *add_up(np.concatenate(keys), counts.reshape(-1, width) if width > 1 else counts)
 
 
 def _counter(make: Callable[[pa.RecordBatch], np.ndarray], shard_of: Callable[[np.ndarray], np.ndarray]):
@@ -183,10 +198,11 @@ class Model:
 
     def pair_count(self, pairs: np.ndarray) -> np.ndarray:
         """Counts of pair codes, which must be in order."""
-        values = np.zeros(len(pairs), np.int64)
-        cuts = np.searchsorted(pairs >> np.uint64(32), self.first.astype(np.uint64))
+        values, shards = np.zeros(len(pairs), np.int64), self.shard_of_code(mix(pairs))
+        order = np.argsort(shards, kind="stable")
+        cuts = np.searchsorted(shards[order], np.arange(len(self.first)))
         for shard in np.flatnonzero(np.diff(cuts)):
-            part, known = slice(cuts[shard], cuts[shard + 1]), open_array(self.folder, self.pairs[shard])
+            part, known = order[cuts[shard] : cuts[shard + 1]], open_array(self.folder, self.pairs[shard])
             if len(known):
                 at = np.minimum(np.searchsorted(known, pairs[part]), len(known) - 1)
                 counts = open_array(self.folder, self.pair_counts[shard])
@@ -211,7 +227,10 @@ def _pairs(model: Model, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def fit_model(texts: DataFrame) -> Model:
-    """Count ``text`` of every row (NULL: empty) and return the model; it has under 2**32 different words."""
+    """Count ``text`` of every row (NULL: empty) and return the model.
+
+    A corpus with :data:`MOST_WORDS` different words or more is refused, as pair codes have 32 bits for a word.
+    """
     spark, source = texts.sparkSession, texts.select("text")
     folder = run_dir(spark, "language-model")
     shards = 2 * max(4, source.rdd.getNumPartitions())
@@ -220,7 +239,7 @@ def fit_model(texts: DataFrame) -> Model:
 
     def save_words(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
-        names = save_array(folder, keys), save_array(folder, counts.astype("<u4"))
+        names = save_array(folder, keys), save_array(folder, narrow(counts))
         return pa.table({"shard": [shard], "words": [names[0]], "counts": [names[1]], "n": [len(keys)], "tokens": [int(counts.sum())]})
 
     counted = source.mapInArrow(_counter(lambda b: tokens_of(b.column("text"))[0], model.shard_of_code), _DEALT)
@@ -229,48 +248,48 @@ def fit_model(texts: DataFrame) -> Model:
         model.words[row.shard], model.counts[row.shard], sizes[row.shard] = row.words, row.counts, row.n
         model.tokens += row.tokens
     model.first = np.concatenate([[0], np.cumsum(sizes)])
+    if model.first[-1] >= MOST_WORDS:
+        raise ValueError(f"{model.first[-1]} different words are too many; leave out rare words or markup, or split the corpus")
 
     def pair_codes(batch: pa.RecordBatch) -> np.ndarray:
         numbers, last, _ = _pairs(model, batch.column("text"))
         return last.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
 
-    shard_of = lambda numbers: np.searchsorted(model.first, numbers.astype(np.int64), side="right") - 1
-
     def save_pairs(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
-        word = (keys >> np.uint64(32)).astype(np.int64) - model.first[shard]
-        size = int(model.first[shard + 1] - model.first[shard])
-        after = [np.bincount(word[counts == 1], minlength=size), np.bincount(word[counts == 2], minlength=size),
-                 np.bincount(word[counts > 2], minlength=size), np.bincount(word, counts, minlength=size)]
-        names = [save_array(folder, x) for x in (keys, counts.astype("<u4"), np.column_stack(after).astype("<u4").ravel())]
+        names = [save_array(folder, keys), save_array(folder, narrow(counts))]
         return pa.table({"shard": [shard], "names": [names], "tally": [tally(counts).tolist()]})
 
-    paired = source.mapInArrow(_counter(pair_codes, lambda keys: shard_of(keys >> np.uint64(32))), _DEALT)
+    paired = source.mapInArrow(_counter(pair_codes, lambda pairs: model.shard_of_code(mix(pairs))), _DEALT)
     found = paired.groupBy("shard").applyInArrow(save_pairs, "shard long, names array<string>, tally array<long>").collect()
-    nothing = [save_array(folder, np.zeros(4 * n, "<u4")) for n in np.where(np.isin(np.arange(shards), [r.shard for r in found]), 0, sizes)]
-    model.pairs, model.pair_counts, model.followers = [empty] * shards, [empty] * shards, nothing
+    model.pairs, model.pair_counts = [empty] * shards, [empty] * shards
     for row in found:
-        model.pairs[row.shard], model.pair_counts[row.shard], model.followers[row.shard] = row.names
+        model.pairs[row.shard], model.pair_counts[row.shard] = row.names
     model.pair_discount = discounts(np.sum([r.tally for r in found], axis=0) if found else np.zeros(5))
 
-    def words_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (n for batch in batches for n in batch.column("name").to_pylist()):
-            numbers, counts = np.unique(open_array(folder, name) & np.uint64(2**32 - 1), return_counts=True)
-            yield _dealt(shard_of(numbers), numbers, counts)
-
-    def save_before(table: pa.Table) -> pa.Table:
-        shard, numbers, counts = _merged(table)
-        before = np.zeros(model.first[shard + 1] - model.first[shard], "<u4")
-        before[numbers.astype(np.int64) - model.first[shard]] = counts
-        return pa.table({"shard": [shard], "name": [save_array(folder, before)], "tally": [tally(before).tolist()], "n": [int(counts.sum())],
-                         "more": [int((before > 2).sum())]})
-
-    files = spark.createDataFrame([(n,) for n in model.pairs], "name string").repartition(shards)
-    sums = files.mapInArrow(words_before, _DEALT).groupBy("shard")
-    done = sums.applyInArrow(save_before, "shard long, name string, tally array<long>, n long, more long").collect()
-    model.before = [save_array(folder, np.zeros(n, "<u4")) for n in np.where(np.isin(np.arange(shards), [r.shard for r in done]), 0, sizes)]
+    def around_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """By word: different words before it; pairs that start with it once, twice, more often; their counts' sum."""
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            pairs, counts = open_array(folder, row["pairs"]), open_array(folder, row["counts"]).astype(np.int64)
+            after = np.column_stack([np.zeros_like(counts), counts == 1, counts == 2, counts > 2, counts])
+            second, before = np.unique(pairs & np.uint64(MOST_WORDS - 1), return_counts=True)
+            numbers, sums = add_up(np.append(pairs >> np.uint64(32), second), np.concatenate([after, np.pad(before[:, None], ((0, 0), (0, 4)))]))
+            yield _dealt(np.searchsorted(model.first, numbers.astype(np.int64), side="right") - 1, numbers, sums)
+
+    def save_around(table: pa.Table) -> pa.Table:
+        shard, numbers, sums = _merged(table, 5)
+        around = np.zeros((model.first[shard + 1] - model.first[shard], 5), np.int64)
+        around[numbers.astype(np.int64) - model.first[shard]] = sums
+        before = around[:, 0]
+        names = [save_array(folder, narrow(before)), save_array(folder, narrow(around[:, 1:]).ravel())]
+        return pa.table({"shard": [shard], "names": [names], "tally": [tally(before).tolist()], "n": [int(before.sum())], "more": [int((before > 2).sum())]})
+
+    files = spark.createDataFrame(list(zip(model.pairs, model.pair_counts)), "pairs string, counts string").repartition(shards)
+    sums = files.mapInArrow(around_words, _DEALT).groupBy("shard")
+    done = sums.applyInArrow(save_around, "shard long, names array<string>, tally array<long>, n long, more long").collect()
+    model.before, model.followers = [empty] * shards, [empty] * shards
     for row in done:
-        model.before[row.shard] = row.name
+        model.before[row.shard], model.followers[row.shard] = row.names
     n, model.n_pairs = np.sum([r.tally for r in done], axis=0) if done else np.zeros(5), sum(r.n for r in done)
     model.word_discount = discounts(n)
     kept = np.array([0, n[1], n[2], sum(r.more for r in done)]) * model.word_discount

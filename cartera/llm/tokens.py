@@ -13,6 +13,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Ids of the vocabulary, its end-of-text id included; templates reserve ids from here on.
 VOCABULARY = 50_257
 
+#: Text that stands for the vocabulary's end-of-text id.
+END_OF_TEXT = "<|endoftext|>"
+
 #: How the vocabulary splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,7 +27,11 @@ def tokenizer_folder() -> str:
 
 @lru_cache(maxsize=1)
 def encoder(folder: str) -> tiktoken.Encoding:
-    """The encoder, loaded once in each Python worker.  Strings of special tokens are ordinary text."""
+    """The encoder, loaded once in each Python worker.
+
+    ``encode(text, allowed_special="all")`` gives :data:`END_OF_TEXT` its own id, as the vocabulary's file
+    does; ``encode_ordinary`` takes it for ordinary text.
+    """
     with open(os.path.join(folder, RANKS_FILE), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: VOCABULARY - 1})

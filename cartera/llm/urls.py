@@ -4,7 +4,8 @@ A rule is a regular expression over host and path, with the whole words that eve
 contains.  Each rule is filed under the rarest of its words, counted over the URLs at hand.
 The words of a URL fetch the rules filed under them, and only those expressions are run.
 
-Rules for a host and path prefix come first, the longest winning; then blocking patterns.
+Rules for a host and path prefix come first, the longest winning; then blocking patterns for names of
+hosts and for pages.
 URLs that no rule matches are allowed.  Everything is DataFrame operations.
 """
 
@@ -43,9 +44,25 @@ def host_rule(name: str, verdict: str) -> UrlRule:
     return UrlRule(name, verdict, rf"^(?:[^/]*\.)?{re.escape(host + slash + path)}", tuple(words), len(name))
 
 
+#: Beside a word of unwanted hosts in one name, these tell that the host is about the matter or against it.
+ABOUT_WORDS = (
+    "against anti awareness ban blocker carbon cleaner education fact filter help law lawyer laws museum news policy prevention protection "
+    "radiocarbon radiometric recovery remover removal report research safety school stop support university wiki"
+)
+
+
 def word_rule(word: str) -> UrlRule:
-    """Blocks hosts with ``word``, or words joined by hyphens, as whole parts between dots and hyphens."""
-    return UrlRule(f"*{word}*", BLOCK, rf"^(?:[^/]*[.-])?{word}(?=[./-]|$)", tuple(word.split("-")))
+    """Blocks hosts with ``word``, or words joined by hyphens, as whole parts of a name between dots.
+
+    Names that also have one of :data:`ABOUT_WORDS`, such as ``anti-phishing``, are not meant.
+    """
+    about = rf"(?![^./]*\b(?:{ABOUT_WORDS.replace(' ', '|')})\b)"
+    return UrlRule(f"*{word}*", BLOCK, rf"^(?:[^/]*\.)?{about}(?:[^./]*-)?{word}(?=[./-]|$)", tuple(word.split("-")))
+
+
+def page_rule(name: str, pattern: str, *words: str) -> UrlRule:
+    """Blocks pages of any host where ``pattern`` matches from the start of some part of the path."""
+    return UrlRule(name, BLOCK, rf"^[^/]+/(?:[^/]*/)*{pattern}", words)
 
 
 #: Rules for known hosts.
@@ -71,7 +88,16 @@ SPAM_WORDS = {
     "fraud": "cheap-replica essay-writing fake-id get-rich make-money-fast payday-loan payday-loans quick-cash replica-watches scam scams",
     "spam": "buy-backlinks buy-followers buy-likes link-farm linkfarm seo-links spam spammer spammers",
 }
-RULES = (*HOST_RULES, *(word_rule(word) for words in SPAM_WORDS.values() for word in words.split()))
+#: Medicines that shops advertise on pages of other people's hosts.
+SOLD_MEDICINES = "cialis kamagra levitra phentermine sildenafil tadalafil tramadol viagra xanax".split()
+PAGE_RULES = (
+    *(page_rule(f"/sale of {drug}", rf"(?=[^/]*\b(?:buy|cheap|discount|order|online)\b)[^/]*\b{drug}\b", drug) for drug in SOLD_MEDICINES),
+    page_rule("/*.torrent", r"[^/]+\.torrent$", "torrent"),
+    page_rule("/ad click", r"(?:ads?|adserver|banners?)/(?:[^/]*/)*click\b", "click"),
+    page_rule("/ad redirect", r"(?:ads?|adserver|banners?)/(?:[^/]*/)*redirect\b", "redirect"),
+    page_rule("/cracked software", r"(?=[^/]*\b(?:crack|keygen|serial)\b)[^/]*\bdownload\b", "download"),
+)
+RULES = (*HOST_RULES, *PAGE_RULES, *(word_rule(word) for words in SPAM_WORDS.values() for word in words.split()))
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
