@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartera.llm.joins import counted
 from cartera.llm.words import map_texts
 from cartera.sources.tables import table_path
 
@@ -45,7 +46,7 @@ def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     known = known.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id", "text").alias("hash"))
     # Hashes are even, so twice as many texts as needed lie below this limit; only they are shuffled.
     share = F.least(F.lit(1.0), 2.0 * SAMPLE_TEXTS / F.count("*"))
-    limits = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
+    limits = counted(known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit")))
     order = Window.partitionBy("lang").orderBy("hash", "text")
     rows = known.join(limits, "lang").where(F.col("hash") <= F.col("limit"))
     rows = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).select("lang", "text")
