@@ -3,13 +3,14 @@
 Every run of :data:`WINDOW` words of a benchmark item is a window; a shorter item is one window.
 A document leaks a window if it has the same words in a row.
 
-1. A window's words are ordered by rarity.  All of them must occur in a leaking document, so the
-   rarest alone is the necessary prefix: documents are joined to windows on that word.
+1. A window's words are ordered by rarity in the documents, where a first pass counts them.  All of
+   them must occur in a leaking document, so the rarest alone is the necessary prefix: documents are
+   joined to windows on that word.
 2. The word's places in document and window say where the window would have to stand; it must
    fit between the document's ends.
 3. Only there the words are compared, all of them.
 
-Documents are read once and never shuffled for the join: the windows of a benchmark are sent to
+Documents are never shuffled for the join: the windows of a benchmark are sent to
 them in blocks of at most :data:`BLOCK_WINDOWS`.  Everything is DataFrame operations.
 """
 
@@ -38,12 +39,13 @@ def words_of(text: str | Column) -> Column:
     return F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), _SEPARATOR), "")
 
 
-def benchmark_windows(items: DataFrame) -> DataFrame:
+def benchmark_windows(items: DataFrame, counts: DataFrame) -> DataFrame:
     """Distinct windows of benchmark ``items`` (``item_id``, ``text``).
 
-    ``window``: its words; ``items``: ids of the items that have it, as text; ``word``: its rarest
-    word in the benchmark, of equally rare ones the longest; ``place``: where that word stands.
-    Items without a word have no window, and items without an id count as one with an empty id.
+    ``window``: its words; ``items``: ids of the items that have it, as text; ``word``: its rarest word by
+    ``counts`` (``word``, ``n``), of equally rare ones the longest; ``place``: where that word stands.
+    Windows with a word that is not counted are left out.  Items without a word have no window, and
+    items without an id count as one with an empty id.
     """
     words = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), words_of("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - WINDOW + 1))
@@ -52,37 +54,45 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
         .select("item_id", F.explode(F.transform(starts, lambda s: F.slice("words", s, WINDOW))).alias("window"))
         .groupBy("window").agg(F.collect_set("item_id").alias("items"))
     )
-    counts = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     rarest = F.min_by(F.struct("word", "place"), F.struct("n", -F.length("word"), "word", "place"))
     return (
         windows.select("window", "items", F.posexplode("window").alias("place", "word")).join(counts, "word")
-        .groupBy("window").agg(rarest.alias("rarest"), F.first("items").alias("items"))
-        .select("window", "items", "rarest.*")
+        .groupBy("window").agg(rarest.alias("rarest"), F.first("items").alias("items"), F.count("*").alias("known"))
+        .where(F.col("known") == F.size("window")).select("window", "items", "rarest.*")
     )
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Every occurrence of a benchmark window in ``docs`` (``doc_id``, ``text``; other columns are ignored).
-
-    ``doc_id`` and ``text_hash`` (the text's xxhash64) name the document, so that rows which share an id
-    but not a text stay apart; ``start`` and ``end`` (exclusive) count words from 0; ``items`` are the
-    ids of the items.  Repeated rows give repeated occurrences.
-    """
+def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of :func:`find_leaks`, and for each row of ``docs`` one without ``start`` that has ``n_words``; stored."""
     shared_dir(docs.sparkSession)
-    windows = benchmark_windows(items).withColumn("length", F.size("window")).checkpoint()
+    asked = counted(items.select(F.explode(words_of("text")).alias("word")).distinct())
+    counts = docs.select(F.explode(words_of("text")).alias("word")).join(asked, "word").groupBy("word").agg(F.count("*").alias("n"))
+    windows = benchmark_windows(items, counts).withColumn("length", F.size("window")).checkpoint()
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
-    placed = words.select("*", F.posexplode_outer("words").alias("at", "word"))
-    start = F.col("at") - F.col("place")
+    # A NULL stands before the first word, so that each document keeps a row that matches no window.
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col("words"))
+    placed = words.select("*", F.posexplode(marked).alias("after", "word"))
+    start = F.col("after") - 1 - F.col("place")
     fits = (start >= 0) & (start + F.col("length") <= F.size("words"))
     same = F.when(fits, F.slice("words", start + 1, F.col("length")) == F.col("window"))
     parts = [
-        placed.join(F.broadcast(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)), "word")
-        .where(same)
-        .select("doc_id", "text_hash", start.alias("start"), (start + F.col("length")).alias("end"), "items")
+        placed.join(F.broadcast(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)), "word", "inner" if block else "left")
+        .where(same | F.col("word").isNull())
+        .select("doc_id", "text_hash", start.alias("start"), (start + F.col("length")).alias("end"), "items", F.size("words").alias("n_words"))
         for block in range(blocks)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).checkpoint()
+
+
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every occurrence of a benchmark window in ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    ``doc_id`` and ``text_hash`` (the text's xxhash64) name the document, so that rows which share an id
+    but not a text stay apart; ``start`` and ``end`` (exclusive) count words from 0; ``items`` are the
+    ids of the items.  Repeated rows give repeated occurrences.
+    """
+    return _search(docs, items).where("start IS NOT NULL").drop("n_words")
 
 
 def leaking_documents(leaks: DataFrame) -> DataFrame:
@@ -107,11 +117,11 @@ def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark words and items in every document."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    leaking = leaking_documents(find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))))
-    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of("text")).cast("long").alias("n_words"))
+    found = _search(spark.read.parquet(table_path(data_dir, "documents")), spark.read.parquet(table_path(data_dir, "benchmark")))
+    leaking = leaking_documents(found.where("start IS NOT NULL"))
+    rows = found.where("start IS NULL").select("doc_id", "text_hash", F.col("n_words").cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("leaking_id")) & (F.col("text_hash") == F.col("leaking_hash"))
-    found = counted.join(leaking.withColumnsRenamed({"doc_id": "leaking_id", "text_hash": "leaking_hash"}), same, "left")
+    found = rows.join(leaking.withColumnsRenamed({"doc_id": "leaking_id", "text_hash": "leaking_hash"}), same, "left")
     ids = F.coalesce("items", F.array().cast("array<string>"))
     return found.select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
