@@ -16,7 +16,7 @@ A document's set holds its distinct runs of ``width`` words.  Two documents are
   join, pairs that links connect already are skipped: classes lose nothing by it.
 
 Equal sets are one point from the start.  Cells and classes beyond :data:`MEMBERS` sets are cut
-into parts that are joined in separate tasks, so none must fit into a task.
+into parts that are joined pair by pair in separate tasks, so none must fit into a task.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartera.llm.joins import counted
@@ -360,21 +360,21 @@ def _close(rows: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return together.select("leaf", "node", "point").mapInArrow(run, "a long, b long").distinct()
 
 
-def _lead_links(nodes: np.ndarray, sets: list[np.ndarray], lead: int, percent: int) -> list[tuple[int, int]]:
-    """Places of the lead's set and of each set that is linked with it."""
-    at, sizes = int(np.flatnonzero(nodes == lead)[0]), np.array([len(s) for s in sets])
-    shared = np.add.reduceat(np.isin(np.concatenate(sets), sets[at]).astype(np.int64), np.cumsum(sizes) - sizes)
-    linked = 100 * shared >= percent * (sizes + sizes[at] - shared)
-    return [(at, int(i)) for i in np.flatnonzero(linked) if i != at]
-
-
-def _meet(docs: DataFrame, members: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
-    """True links ``a``, ``b`` within each ``meeting`` of ``members``: all that connect it, ``every`` one, or those with its ``lead``.
-
-    ``doc_id`` and ``text_hash`` of a member name a text with the shingles of its ``node``.
-    """
-    members = members.select("doc_id", "text_hash", "node", "meeting", "lead").checkpoint()
-    wanted = counted(members.select(F.col("doc_id").alias("wanted_id"), "text_hash").distinct())
+def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
+    """True links ``a``, ``b`` within ``classes`` (``id``, ``label``) of nodes that may be linked: ``every`` one, or enough to connect them."""
+    chosen = table.join(classes, F.col("node") == F.col("id")).groupBy("node", "label").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"),
+    )
+    size = chosen.groupBy("label").agg(
+        F.ceil(F.greatest(F.sum("n") / MEMBER_SHINGLES, F.count("*") / MEMBERS)).cast("int").alias("parts")
+    )
+    placed = chosen.join(size, "label").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0))))
+    joins = placed.select("doc_id", "text_hash", "node", "label", "part", other.alias("other")).select(
+        "doc_id", "text_hash", "node", F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other")).alias("meeting")
+    ).checkpoint()
+    wanted = counted(joins.select(F.col("doc_id").alias("wanted_id"), "text_hash").distinct())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -388,59 +388,17 @@ def _meet(docs: DataFrame, members: DataFrame, width: int, percent: int, every:
             starts, lengths = _runs(whole["meeting"].to_numpy())
             for start, n in zip(starts.tolist(), lengths.tolist()):
                 part = whole.slice(start, n)
-                node, lead = part["node"].to_numpy(), part["lead"][0].as_py()
-                codes = [np.frombuffer(c, np.uint64) for c in part["codes"].to_pylist()] if n > 1 else []
-                found = _lead_links(node, codes, lead, percent) if codes and lead is not None else true_links(codes, percent, every) if codes else []
+                node = part["node"].to_numpy()
+                found = true_links([np.frombuffer(c, np.uint64) for c in part["codes"].to_pylist()], percent, every) if n > 1 else []
                 at = np.array(found, np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(node[at[:, 0]]), pa.array(node[at[:, 1]])], ["a", "b"])
 
     same = docs["doc_id"].eqNullSafe(wanted["wanted_id"]) & (F.xxhash64(docs["text"]) == wanted["text_hash"])
     texts = docs.join(wanted, same, "left_semi").select("text")
     held = texts.mapInArrow(sets, "node long, codes binary").dropDuplicates(["node"])
-    meetings = members.select("node", "meeting", "lead").distinct().join(held, "node")
+    meetings = joins.select("node", "meeting").distinct().join(held, "node")
     together = meetings.repartition("meeting").sortWithinPartitions("meeting")
-    return together.select("meeting", "node", "lead", "codes").mapInArrow(compare, "a long, b long")
-
-
-def _parts() -> Column:
-    """Parts of a group of sets that can meet in one task."""
-    return F.ceil(F.greatest(F.sum("n") / MEMBER_SHINGLES, F.count("*") / MEMBERS)).cast("int")
-
-
-def _confirm(docs: DataFrame, table: DataFrame, classes: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
-    """True links ``a``, ``b`` within ``classes`` (``id``, ``label``) of nodes that may be linked: ``every`` one, or enough to connect them.
-
-    A class that fits into one task meets there.  In a larger one all sets are compared with one of them
-    first, part by part.  Only those that it does not link then meet all parts, so the work grows with
-    the class where its texts are copies of one, and not with its square.
-    """
-    nobody = F.lit(None).cast("long").alias("lead")
-    chosen = table.join(classes, F.col("node") == F.col("id")).groupBy("node", "label").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-        F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"),
-    ).checkpoint()
-    large = counted(chosen.groupBy("label").agg(_parts().alias("parts"), F.min("node").alias("first")).where("parts > 1"))
-    own = ["doc_id", "text_hash", "node"]
-    small = chosen.join(large, "label", "left_anti").select(*own, F.col("label").alias("meeting"), nobody)
-    if large.isEmpty():
-        return _meet(docs, small, width, percent, every)
-    split = chosen.join(large, "label").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    every_part = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    if every:
-        both = F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other"))
-        return _meet(docs, small.unionByName(split.withColumn("other", every_part("parts")).select(*own, both.alias("meeting"), nobody)), width, percent, every)
-
-    leads = split.where("node = first").withColumn("part", every_part("parts"))
-    led = split.where("node <> first").unionByName(leads).select(*own, F.xxhash64("label", "part").alias("meeting"), F.col("first").alias("lead"))
-    settled = _meet(docs, led, width, percent, every).checkpoint()
-    linked = settled.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    open_sets = split.join(linked, "node", "left_anti").checkpoint()
-    sizes = counted(open_sets.groupBy("label").agg(_parts().alias("open_parts")))
-    met = F.xxhash64("label", "open_part", "part").alias("meeting")
-    newcomers = open_sets.join(sizes, "label").withColumn("open_part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("open_parts")).cast("int"))
-    newcomers = newcomers.drop("part").withColumn("part", every_part("parts")).select(*own, met, nobody)
-    hosts = split.join(sizes, "label").withColumn("open_part", every_part("open_parts")).select(*own, met, nobody)
-    return _meet(docs, small.unionByName(newcomers).unionByName(hosts), width, percent, every).unionByName(settled)
+    return together.select("meeting", "node", "codes").mapInArrow(compare, "a long, b long")
 
 
 def _find_links(docs: DataFrame, width: int, percent: int, every: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -458,7 +416,7 @@ def _row_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = link_components(links).select(F.col("id").alias("node"), "label")
     rows = table.select("doc_id", "text_hash", "n_shingles", "node").join(classes, "node", "left")
     rows = rows.withColumn("label", F.coalesce("label", "node"))
-    first = counted(rows.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    first = rows.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return rows.join(first, "label", "left").select(
         "doc_id", "text_hash", "label", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -495,8 +453,8 @@ def similar_pairs(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -
 def one_of_each_class(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The row of smallest ``doc_id`` of every class, with all columns of ``docs``.
 
-    Texts that share an id are judged each by itself.  Rows that repeat an id and its text are one.
-    Rows without id stay.
+    Texts that share an id are judged each by itself.  Of rows that are equal in id and text one stays, also
+    where the id is NULL.  Different texts without id all stay.
     """
     classes = _row_classes(docs, width, percent).checkpoint()
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
