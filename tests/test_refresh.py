@@ -60,7 +60,11 @@ def test_a_stop_and_a_rerun_change_nothing(spark, scratch, full_build, monkeypat
 def test_earlier_lines_are_skipped_by_the_scan(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.01", "landing_lines")
     files = refresh.new_files(lines, None).orderBy(F.desc("since")).limit(2)
-    plan = refresh.lines_of(lines, files).select("line_no")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # else the plan's text leaves filters out
+    try:
+        plan = refresh.lines_of(lines, files).select("line_no")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(received_at" in plan and "BroadcastHashJoin" in plan
 
 
