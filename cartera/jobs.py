@@ -14,10 +14,11 @@ import datetime as dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartera.operators import relational
 from cartera.plans import (
-    build, cleaning, clusters, export, layouts, lookup, mart, pseudonyms, quality, ratings, refresh, reports, risk, screening,
+    build, cities, cleaning, clusters, export, layouts, lookup, mart, pseudonyms, quality, ratings, refresh, reports, risk, screening,
     vintages,
 )
 from cartera.sources import landing
@@ -170,6 +171,17 @@ def city_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_portfolio(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
 
 
+def standard_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person register with one standard name per city."""
+    return cities.standard_cities(_t(spark, data_dir, "persons"))
+
+
+def standard_city_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report by city over standard names, so that no city is split by its spellings."""
+    persons = standard_cities(spark, data_dir)
+    return reports.city_portfolio(persons.withColumn("city", F.col("standard_city")), _t(spark, data_dir, "loans"))
+
+
 def portfolio_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.portfolio_by_status(_t(spark, data_dir, "persons"), _t(spark, data_dir, "loans"))
 
