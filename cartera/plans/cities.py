@@ -20,8 +20,8 @@ from cartera.sources.workspace import shared_dir
 CITY_NAMES = {
     "Acapulco": ["Acapulco de Juárez"],
     "Campeche": ["San Francisco de Campeche"],
-    "Ciudad de México": ["CDMX", "DF", "Distrito Federal", "México DF", "México Distrito Federal", "México CDMX"],
-    "Ciudad Juárez": ["Cd Juárez", "Heroica Ciudad Juárez"],
+    "Ciudad de México": ["CDMX", "DF", "Distrito Federal", "México DF", "México Distrito Federal", "México CDMX", "Ciudad de Méx"],
+    "Ciudad Juárez": ["Heroica Ciudad Juárez"],
     "Culiacán": ["Culiacán Rosales"],
     "Durango": ["Victoria de Durango"],
     "León": ["León de los Aldama", "León de los Aldamas"],
@@ -34,7 +34,7 @@ CITY_NAMES = {
     "Tlaxcala": ["Tlaxcala de Xicohténcatl"],
     "Toluca": ["Toluca de Lerdo"],
     "Veracruz": ["Heroica Veracruz"],
-    "Xalapa": ["Jalapa", "Xalapa Enríquez"],
+    "Xalapa": ["Xalapa Enríquez", "Jalapa Enríquez", "Jalapa Ver"],
 }
 # Mexican states and the abbreviations that follow a city's name.
 STATES = {
@@ -67,9 +67,10 @@ def _found(values: dict[str, str], key: Column) -> Column:
 
 
 def tidy(city: str) -> Column:
-    """A city's text in lower case without punctuation but commas, with single spaces and its accents."""
+    """A city's text in lower case without punctuation but commas, with single spaces, its accents and ``cd`` in full."""
     text = F.regexp_replace(F.translate(F.lower(city), f".'’{COMBINING}", ""), r"[^\p{L}\p{N},]+", " ")
-    return F.regexp_replace(F.regexp_replace(text, " *,[ ,]*", ", "), "^[ ,]+|[ ,]+$", "")
+    text = F.regexp_replace(F.regexp_replace(text, " *,[ ,]*", ", "), "^[ ,]+|[ ,]+$", "")
+    return F.regexp_replace(text, "^cd ", "ciudad ")
 
 
 def capitalized(name: str) -> Column:

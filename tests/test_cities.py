@@ -29,6 +29,12 @@ def test_spellings_and_official_names_are_one_city(spark):
     assert got["NUEVO LEÓN"] == got["Nuevo Leon"] == "Nuevo León"
 
 
+def test_shortened_names_and_namesakes_of_other_names(spark):
+    got = standard(spark, dict.fromkeys(["CD. DE MEX.", "Cd. Obregón", "CIUDAD OBREGON, SON.", "Jalapa, Tab.", "JALAPA, VER.", "Xalapa"], 1))
+    assert got == {"CD. DE MEX.": "Ciudad de México", "Cd. Obregón": "Ciudad Obregón", "CIUDAD OBREGON, SON.": "Ciudad Obregón",
+                   "Jalapa, Tab.": "Jalapa", "JALAPA, VER.": "Xalapa", "Xalapa": "Xalapa"}
+
+
 def test_texts_without_letters_have_no_name(spark):
     assert standard(spark, {None: 2, "": 1, " ,. ": 1, "37000": 1, "Ñ": 1}) == {None: None, "": None, " ,. ": None, "37000": None, "Ñ": "Ñ"}
 
