@@ -169,3 +169,11 @@ def test_screening_reads_delivered_clients(spark, sf001):
     rows = jobs.client_screening(spark, sf001)
     assert rows.columns == ["file_name", "line_no", "client_id", "n_matches", "n_same_city"]
     assert all(r.n_matches >= max(1, r.n_same_city) for r in rows.collect())
+
+
+def test_forms_of_names_are_not_sent_to_every_executor(spark):
+    names = spark.range(9).select(F.translate(F.concat(F.lit("ana"), "id"), "012345678", "bcdefghij").alias("name"))
+    pairs = screening.similar_names(names, names)
+    assert pairs.count() == 81
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
