@@ -11,8 +11,8 @@ Spark's own operators.  Three habits keep them cheap on a large portfolio:
   (:func:`cartera.functions.fold`) and labelled by their smallest spelling,
   merged after a hash aggregation by raw spelling.
 * **Let adaptive execution choose join strategies.**  No side is broadcast by
-  hint; Spark broadcasts the company list (a fixed master list) from its
-  measured size, and adaptive execution re-plans joins and splits skewed
+  hint, but for the company list (a fixed master list) in :func:`status_matrix`;
+  else Spark broadcasts it from its measured size, and adaptive execution re-plans joins and splits skewed
   partitions from runtime statistics.
 
 Each report has a DuckDB reference query beside it (``*_SQL``) stating the
@@ -562,31 +562,43 @@ def _numbered_statuses(companies: DataFrame) -> DataFrame:
 def status_matrix(persons: DataFrame, loans: DataFrame, companies: DataFrame) -> DataFrame:
     """Portfolio by company status and client status, numbered within client status.
 
-    Inner joins throughout, so INACTIVO clients never appear.  Drawdowns are
-    reduced to one row per borrower and raw company code before any join, and
-    a borrower's rows share their write-off flag.  Status texts are few; they
-    are numbered on the company list, and rows carry numbers until the end.
+    Only registered borrowers count, so INACTIVO clients never appear.  Drawdowns are
+    reduced to one row per borrower and raw company code before any join.  One
+    pass over each borrower's rows, sorted by company status, finds the write-off
+    flag that they share and the first row of each company status, which counts
+    the client; so no task keeps a table of clients, and all that follows are sums
+    by company.  Status texts are few; they are numbered on the company list, and
+    rows carry numbers until the end.
     """
     per_pair = loans.groupBy("person_id", "group_code").agg(
         F.count("amount").alias("n"),
         F.sum("amount").alias("amt"),
         F.max(written_off_by_amount().cast("int")).alias("_wo"),
     )
-    blocked = F.max("_wo").over(Window.partitionBy("person_id"))
-    pairs = per_pair.withColumn("status", status_from_flags(blocked, F.lit(True)))
-    people = _person_key(persons.select("client_id"))
     statuses = _numbered_statuses(companies)
     keys = _company_keys(companies).select("_g", "company_status")
     comp = keys.join(statuses, keys["company_status"].eqNullSafe(statuses["_spelling"])).select("_g", "_status", "_no")
-    joined = pairs.join(people, pairs["person_id"] == people["_pid"]).join(comp, fold("group_code") == comp["_g"])
-    # One hash aggregation over the joined rows; distinct counts and sums are
-    # then taken from its much smaller result.
-    pre = joined.groupBy("_status", "status", "_g", "client_id").agg(
-        F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.min("_no").alias("_no")
-    )
-    measures = pre.groupBy("_status", "status").agg(
-        F.countDistinct("_g").alias("n_companies"),
-        F.countDistinct("client_id").alias("n_clients"),
+    # Drawdowns of unknown companies may block a borrower, so they stay until the flag is known.
+    coded = per_pair.join(F.broadcast(comp), fold("group_code") == comp["_g"], "left").drop("group_code")
+    by_status = Window.partitionBy("person_id").orderBy("_status")
+    whole = by_status.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged = coded.select(
+        "*",
+        status_from_flags(F.max("_wo").over(whole), F.lit(True)).alias("status"),
+        (~F.lag("_status").over(by_status).eqNullSafe(F.col("_status"))).alias("_first"),
+    ).where(F.col("_g").isNotNull())
+    # An ID on several register rows counts its drawdowns as often.  The register grows with the business: never broadcast it.
+    people = _person_key(persons.select("client_id")).groupBy("_pid").agg(F.count("*").alias("_rows"))
+    joined = flagged.join(people.hint("merge"), flagged["person_id"] == people["_pid"])
+    per_company = joined.groupBy("_status", "status", "_g").agg(
+        F.count_if("_first").alias("n_clients"),
+        F.sum(F.col("n") * F.col("_rows")).alias("n"),
+        F.sum(F.col("amt") * F.col("_rows").cast("decimal(10,0)")).alias("amt"),
+        F.min("_no").alias("_no"),
+    )
+    measures = per_company.groupBy("_status", "status").agg(
+        F.count("*").alias("n_companies"),
+        F.sum("n_clients").alias("n_clients"),
         F.sum("n").cast("long").alias("n_loans"),
         F.sum("amt").cast(SUM_TYPE).alias("total_amount"),
         F.min("_no").alias("_label"),

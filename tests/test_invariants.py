@@ -83,3 +83,9 @@ def test_status_and_surname_reports_read_drawdowns_once_and_cut_them_down_first(
         assert scans(text) == 1
         drawdowns = text[text.index("LeftSemi") :].split("Relation")[0]
         assert "Aggregate" not in drawdowns, "only the surname's drawdowns are aggregated"
+
+
+def test_status_matrix_keeps_no_table_of_clients(spark, data_root):
+    plan = jobs.status_matrix(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan, "clients are counted in passing, not as distinct values"
+    assert re.search(r"SortMergeJoin(\(skew=\w+\))? \[person_id#", plan), "the register is not sent to every executor"
