@@ -34,12 +34,19 @@ from pyspark.sql import functions as F
 from cartera.functions.dates import parse_dmy
 from cartera.functions.predicates import written_off_by_amount
 from cartera.functions.text import fold
-from cartera.sources.workspace import shared_dir
+from cartera.sources.workspace import run_dir
 
 LOAN_COLUMNS = ["group_code", "person_id", "opened_date", "amount", "writeoff_amount"]
 FEATURES = ["company_rate", "log_amount", "prior_loans", "prior_writeoffs", "prior_rate"]
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows``, worked out once and kept by columns in the shared folder, so that each later pass reads only what it needs."""
+    path = f"{run_dir(rows.sparkSession, purpose)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _labelled(loans: DataFrame) -> DataFrame:
     return loans.select(
         fold("group_code").alias("company_key"),
@@ -55,7 +62,11 @@ def _labelled(loans: DataFrame) -> DataFrame:
 
 def default_split_date(loans: DataFrame, train_share: float = 0.8) -> dt.date | None:
     """The opening date below which ``train_share`` of the dated drawdowns lie; None if there are none."""
-    days = _labelled(loans).select(F.datediff("opened_date", F.lit(dt.date(1970, 1, 1))).alias("d"))
+    return _split_date(_labelled(loans), train_share)
+
+
+def _split_date(labelled: DataFrame, train_share: float = 0.8) -> dt.date | None:
+    days = labelled.select(F.datediff("opened_date", F.lit(dt.date(1970, 1, 1))).alias("d"))
     q = days.agg(F.percentile_approx("d", train_share, 10000).alias("q")).first()["q"]
     return None if q is None else dt.date(1970, 1, 1) + dt.timedelta(days=int(q))
 
@@ -73,14 +84,17 @@ def _history(events: DataFrame, key: str, prefix: str) -> DataFrame:
 
 def risk_features(loans: DataFrame, split_date: dt.date, prior_weight: float = 20.0) -> DataFrame:
     """Dated drawdowns with features, ``is_train`` (opened before ``split_date``) and, for those, ``label``."""
-    rows = _labelled(loans).where(F.col("opened_date").isNotNull()).withColumn("everyone", F.lit(0))
+    # Every history reads the rows again; the texts of their dates are parsed once.
+    return _features(_stored(_labelled(loans), "risk-dates"), split_date, prior_weight)
+
+
+def _features(labelled: DataFrame, split_date: dt.date, prior_weight: float = 20.0) -> DataFrame:
+    rows = labelled.where(F.col("opened_date").isNotNull()).withColumn("everyone", F.lit(0))
     split = F.lit(split_date)
     # A write-off dated before its own drawdown is taken to be of the same day.
     lost_day = F.when(F.col("written_off") == 1, F.greatest("writeoff_date", "opened_date"))
     lost_day = F.when(F.col("writeoff_date").isNotNull(), lost_day)
-    # Every history reads the rows again; the texts of their dates are parsed once.
-    shared_dir(loans.sparkSession)
-    rows = rows.withColumn("lost_day", F.when(lost_day < split, lost_day)).checkpoint()
+    rows = rows.withColumn("lost_day", F.when(lost_day < split, lost_day))
     keys = ["everyone", "company_key", "person_id"]
     opened = rows.select(
         *keys, F.col("opened_date").alias("day"), (F.col("opened_date") < split).cast("int").alias("opened"), F.lit(0).alias("lost")
@@ -92,7 +106,8 @@ def risk_features(loans: DataFrame, split_date: dt.date, prior_weight: float = 2
     for key, prefix in zip(keys, ("all", "company", "person")):
         history = _history(events.where(F.col(key).isNotNull()), key, prefix)
         same = (joined[key] == history[f"{prefix}_key"]) & (joined["opened_date"] == history[f"{prefix}_day"])
-        joined = joined.join(history, same, "left")
+        # Histories of companies and persons grow with the drawdowns, however small their stored columns look.
+        joined = joined.join(history if prefix == "all" else history.hint("merge"), same, "left")
     total = lambda name: F.coalesce(F.col(name), F.lit(0.0))
     overall = total("all_lost") / F.greatest(total("all_opened"), F.lit(1.0))
     rate = lambda prefix: (total(f"{prefix}_lost") + prior_weight * overall) / (total(f"{prefix}_opened") + prior_weight)
@@ -126,13 +141,14 @@ def writeoff_risk_score(loans: DataFrame, split_date: dt.date | None = None) ->
     Drawdowns without a valid opening date come too, with NULL features and score.  If no drawdown was
     opened before ``split_date`` there is nothing to learn from, and all scores are NULL.
     """
-    undated = _labelled(loans).where(F.col("opened_date").isNull()).select(*LOAN_COLUMNS, "written_off")
-    split = split_date or default_split_date(loans)
+    # The split, the features and the undated rows all need the dates; their texts are parsed once for all.
+    labelled = _stored(_labelled(loans), "risk-dates")
+    undated = labelled.where(F.col("opened_date").isNull()).select(*LOAN_COLUMNS, "written_off")
+    split = split_date or _split_date(labelled)
     if split is None:
         return undated.select("*", *[F.lit(None).cast("double").alias(c) for c in (*FEATURES, "risk_score")])
-    # Materialise the features once in the shared checkpoint folder: fitting
-    # makes several passes, and none of them should redo the joins.
-    data = risk_features(loans, split).checkpoint()
+    # Fitting makes several passes, and none of them should redo the joins.
+    data = _stored(_features(labelled, split), "risk-features")
     train, later = data.where("is_train"), data.where(~F.col("is_train"))
     if train.isEmpty():
         scored, score = later, F.lit(None).cast("double")

@@ -190,3 +190,12 @@ def test_bucket_count_keeps_to_the_limit_and_a_hot_borrower_spans_files(spark, s
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_risk_score_reads_dates_and_features_by_columns(spark):
+    types = "group_code string, person_id long, opened_raw string, amount decimal(15,2), writeoff_raw string, writeoff_amount decimal(15,2)"
+    days = [f"{d:02}/01/2022" for d in range(1, 11)] + ["sin fecha"]
+    rows = spark.createDataFrame([("G1", i, day, None, day if i % 2 else None, Decimal(i % 2)) for i, day in enumerate(days)], types)
+    scored = risk.writeoff_risk_score(rows, dt.date(2022, 1, 9))
+    assert scored.count() == 3 and scored.where("risk_score IS NULL").count() == 1
+    assert "ExistingRDD" not in scored._jdf.queryExecution().executedPlan().toString()
